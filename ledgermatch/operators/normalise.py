@@ -152,7 +152,7 @@ def ledger_week(raw: Column, year: Column) -> Column:
     return F.when(raw.startswith("W"), F.concat(F.lit("Y"), year.cast("string"), trim_spaces(raw)))
 
 
-def normalise_ledger_rows(lines: DataFrame) -> DataFrame:
+def normalise_ledger_rows(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Ledger rows (with source attributes attached) to canonical shipment rows."""
     cols = dict(
         source_id=F.col("source_id"),
@@ -166,7 +166,8 @@ def normalise_ledger_rows(lines: DataFrame) -> DataFrame:
         customs_fee=plain_decimal(F.col("customs_fee")),
         ship_date=strict_date(F.col("pickup_date"), "-/"),
     )
-    return lines.select(*[cols[name].cast(dtype).alias(name) for name, dtype in LEDGER_ROW])
+    return lines.select(*[cols[name].cast(dtype).alias(name) for name, dtype in LEDGER_ROW],
+                        *[F.col(c) for c in carry])
 
 
 # ---------------------------------------------------------------- table level
@@ -195,21 +196,22 @@ def normalise_jyd(tables: TableSet, with_layout: bool = False) -> DataFrame:
     return normalise_jyd_rows(attach_sources(tables.table("jyd_bill_lines"), tables, ["jyd"]), carry)
 
 
-def normalise_ledger(tables: TableSet) -> DataFrame:
-    """Canonical shipment rows of the chosen ledger sources."""
-    return normalise_ledger_rows(attach_sources(tables.ledger_lines, tables, ["ledger"]))
+def normalise_ledger(tables: TableSet, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Canonical shipment rows of the chosen ledger sources (``carry``: raw columns kept)."""
+    return normalise_ledger_rows(attach_sources(tables.ledger_lines, tables, ["ledger"]), carry)
 
 
 # SQL statements of the same rules (DuckDB dialect), used to test the jobs.
 # Each reads the raw table joined with its chosen sources and keeps ``layout``.
 def _sql_bill_select(date_sql: str, waybill: str, shipments: str, warehouse: str, seq: str,
-                     price: str, charge: str) -> str:
+                     price: str, charge: str, loaded: str = "l.loaded_at") -> str:
     return f"""
 select l.source_id::bigint as source_id, {seq}::int as seq_no, {date_sql} as ship_date,
        {sql_trim('l.' + waybill)} as waybill_no, {sql_shipment_list('l.' + shipments)} as shipment_nos,
        {sql_trim('l.' + warehouse)} as warehouse_code, s.forwarder as forwarder,
        l.n_pieces::double as n_pieces, l.chargeable_weight::double as chargeable_weight,
-       ({price})::double as unit_price, {charge} as charge_type, s.layout as layout"""
+       ({price})::double as unit_price, {charge} as charge_type, s.layout as layout,
+       {loaded}::timestamp as loaded_at"""
 
 
 _WB_PRICE = "split_part(l.unit_price, '/', 1)"
@@ -217,12 +219,13 @@ _WB_UNIT = "case when strpos(l.unit_price, '/') > 0 then substr(l.unit_price, st
 
 
 
-def wb_family_rows_sql(table: str) -> str:
-    """Canonical bill rows of a table of raw wb-family rows."""
+def wb_family_rows_sql(table: str, loaded: str = "l.loaded_at") -> str:
+    """Canonical bill rows (with layout and loading time) of a table of raw wb-family rows."""
     return _sql_bill_select(
         sql_strict_date("l.ship_date", "/"), "waybill_no", "shipment_nos", "warehouse_code", "l.seq_no",
         sql_plain_decimal(_WB_PRICE),
         f"case when contains({_WB_UNIT}, 'KG') or contains({_WB_UNIT}, '立方') then 'freight' else 'customs' end",
+        loaded,
     ) + f"""
 from {table} l join bill_sources s on s.source_id = l.source_id
 where s.chosen and s.layout in ('wb', 'grt', 'jm')"""
@@ -252,7 +255,7 @@ DDD_ROWS_SQL = (
     + _DDD_FROM + f" and len({_DDD_FEES}) > 0"
 )
 
-_JYD_DATE = ("case when regexp_matches(l.checkin_date, '^[0-9]{1,2}月[0-9]{1,2}') and s.bill_year is not null "
+JYD_DATE_SQL = ("case when regexp_matches(l.checkin_date, '^[0-9]{1,2}月[0-9]{1,2}') and s.bill_year is not null "
              "then try_strptime(s.bill_year::varchar || '-' || regexp_extract(l.checkin_date, '^([0-9]{1,2})月', 1) "
              "|| '-' || regexp_extract(l.checkin_date, '^[0-9]{1,2}月([0-9]{1,2})', 1), '%Y-%m-%d')::date end")
 _JYD_FROM = """
@@ -260,9 +263,9 @@ from jyd_bill_lines l join bill_sources s on s.source_id = l.source_id
 where s.chosen and s.layout = 'jyd'"""
 
 JYD_ROWS_SQL = (
-    _sql_bill_select(_JYD_DATE, "waybill_no", "fba_nos", "destination", "null", "l.freight", "'freight'")
+    _sql_bill_select(JYD_DATE_SQL, "waybill_no", "fba_nos", "destination", "null", "l.freight", "'freight'")
     + _JYD_FROM + " and l.freight is not null\nunion all"
-    + _sql_bill_select(_JYD_DATE, "waybill_no", "fba_nos", "destination", "null", "l.other_fee", "'customs'")
+    + _sql_bill_select(JYD_DATE_SQL, "waybill_no", "fba_nos", "destination", "null", "l.other_fee", "'customs'")
     + _JYD_FROM + " and l.other_fee is not null"
 )
 
@@ -272,7 +275,8 @@ select l.source_id::bigint as source_id, l.seq_no::int as seq_no,
          as customs_week,
        {sql_trim('l.shipment_no')} as shipment_no, l.warehouse_code, l.n_cartons::double as n_pieces,
        l.chargeable_weight::double as chargeable_weight, l.unit_price::double as unit_price,
-       {sql_plain_decimal('l.customs_fee')} as customs_fee, {sql_strict_date('l.pickup_date', '-/')} as ship_date
+       {sql_plain_decimal('l.customs_fee')} as customs_fee, {sql_strict_date('l.pickup_date', '-/')} as ship_date,
+       l.loaded_at
 from ledger_lines l join bill_sources s on s.source_id = l.source_id
 where s.chosen and s.layout = 'ledger'
 """

@@ -9,13 +9,29 @@ shared work folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgermatch.functions.sqltext import with_ctes
+from ledgermatch.operators import analytics as an
+from ledgermatch.operators import audits as au
 from ledgermatch.operators import normalise as nz
 from ledgermatch.operators.reconcile import CARRIER, FREIGHT_AUDIT_RULES, OWN, Comparison, comparison_sql
 from ledgermatch.operators.validate import validate_shipments
-from ledgermatch.plans.pipeline import PIPELINE_CTES, ReconciliationPlan, canonical_bill_rows, pipeline_sql
+from ledgermatch.plans.pipeline import (
+    PIPELINE_CTES,
+    RUN_COLUMNS,
+    STAGES,
+    ReconciliationPlan,
+    canonical_bill_rows,
+    pipeline_sql,
+)
+from ledgermatch.session import sub_dir
+from ledgermatch.sinks.export import counts_frame, export_long_results, read_csv, write_table
+from ledgermatch.sinks.export import export_differences as write_differences
+from ledgermatch.sinks.export import export_wide_results as write_wide
 from ledgermatch.sources import cells as cl
+from ledgermatch.sources.manifest import require_sides
 from ledgermatch.sources.manifest import source_manifest as manifest_rows
 from ledgermatch.sources.readiness import source_readiness as readiness_rows
 from ledgermatch.sources.tables import TableSet
@@ -27,13 +43,52 @@ def prepare(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.ansi.enabled", "true")
 
 
-def tables_of(spark: SparkSession, folder: str) -> TableSet:
-    prepare(spark)
-    return TableSet(spark, folder)
+# Table sets and plans kept per (application, folder): the jobs of one session
+# over one input folder share the workbook control tables and the persisted
+# stages of the plan. Input folders are taken as unchanging while a session
+# reads them; ``forget`` drops what was kept for a folder.
+_TABLES: dict[tuple[str, str], TableSet] = {}
+_PLANS: dict[tuple[str, str], ReconciliationPlan] = {}
+
 
+def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, folder
 
-def plan_of(spark: SparkSession, folder: str, **kw) -> ReconciliationPlan:
-    return ReconciliationPlan(tables_of(spark, folder), **kw)
+
+def tables_of(spark: SparkSession, folder: str) -> TableSet:
+    """The (shared) table set of ``folder`` for this session."""
+    prepare(spark)
+    key = _key(spark, folder)
+    if key not in _TABLES:
+        _TABLES[key] = TableSet(spark, folder)
+    return _TABLES[key]
+
+
+def plan_of(spark: SparkSession, folder: str, check_sides: bool = True, fresh: bool = False,
+            **kw) -> ReconciliationPlan:
+    """The reconciliation plan of ``folder``: shared within the session unless ``fresh``.
+
+    A fresh plan (e.g. one that counts its stages) has its own persisted
+    stages and should be released after its results are written.
+    """
+    tables = tables_of(spark, folder)
+    if check_sides:
+        require_sides(tables)
+    if fresh or kw:
+        return ReconciliationPlan(tables, check_sides=False, **kw)
+    key = _key(spark, folder)
+    if key not in _PLANS:
+        _PLANS[key] = ReconciliationPlan(tables, check_sides=False)
+    return _PLANS[key]
+
+
+def forget(spark: SparkSession, folder: str) -> None:
+    """Drop the table set and plan kept for ``folder`` and free its persisted stages."""
+    key = _key(spark, folder)
+    plan = _PLANS.pop(key, None)
+    if plan is not None:
+        plan.release()
+    _TABLES.pop(key, None)
 
 
 # -- manifest and workbooks --------------------------------------------------
@@ -170,6 +225,176 @@ def difference_report(spark: SparkSession, folder: str) -> DataFrame:
     return plan_of(spark, folder).difference_report()
 
 
+
+# -- whole run and outputs ---------------------------------------------------
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where a job writes its outputs: below the session's shared work folder."""
+    return sub_dir(spark, "ledgermatch-outputs", job)
+
+
+def _run_schema() -> T.StructType:
+    return T.StructType([T.StructField(n, T.DataType.fromDDL(t)) for n, t in RUN_COLUMNS])
+
+
+def _run_order(df: DataFrame) -> DataFrame:
+    return df.orderBy(F.when(F.col("report") == "freight", 0).otherwise(1),
+                      F.col("waybill_no").asc_nulls_first(), F.col("customs_week").asc_nulls_first(),
+                      F.col("source").asc())
+
+
+def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job: writes the freight and customs long results and returns them.
+
+    Fails before reading data when a side has no chosen source. Outputs are
+    replaced on every run (one folder per report under the work folder).
+    """
+    plan = plan_of(spark, folder, fresh=True)
+    out = output_dir(spark, "run_reconciliation")
+    write_table(plan.combined_long(), out, partition_by="report")
+    plan.release()
+    written = spark.read.parquet(out)
+    return _run_order(written.select(*[n for n, _ in RUN_COLUMNS]))
+
+
+def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the long results as delimited outputs 'freight' and 'customs' and returns them."""
+    plan = plan_of(spark, folder, fresh=True)
+    paths = export_long_results(plan.freight_long(), plan.customs_long(), output_dir(spark, "export_reconciliation"))
+    plan.release()
+    schema = _run_schema()
+    parts = []
+    for report, path in paths.items():
+        source = plan.freight_long() if report == "freight" else plan.customs_long()
+        back = read_csv(spark, path, source.schema)
+        parts.append(back.select(*[(F.lit(report) if n == "report" else
+                                    (F.col(n) if n in back.columns else F.lit(None))).cast(f.dataType).alias(n)
+                                   for n, f in zip(schema.names, schema.fields)]))
+    return _run_order(parts[0].unionByName(parts[1]))
+
+
+def export_wide_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes both wide results as delimited text; one row per output with its row count."""
+    plan = plan_of(spark, folder, fresh=True)
+    counts = write_wide(plan.freight_wide, plan.customs_wide, output_dir(spark, "export_wide_results"))
+    plan.release()
+    return counts_frame(spark, counts, ("output", "n_rows"))
+
+
+def export_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the difference report when some waybill differs; returns the status."""
+    plan = plan_of(spark, folder, fresh=True)
+    status, n = write_differences(plan.difference_report(), output_dir(spark, "export_differences"))
+    plan.release()
+    return counts_frame(spark, [(status, n)], ("status", "n_rows"))
+
+
+def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the whole job and returns the rows each stage produced, counted while it ran."""
+    plan = plan_of(spark, folder, fresh=True, observe=True)
+    out = output_dir(spark, "stage_metrics")
+    write_table(plan.combined_long(), out, partition_by="report")
+    counts = plan.stage_counts()
+    plan.release()
+    return counts_frame(spark, [(s, counts[s]) for s in STAGES], ("stage", "n_rows"))
+
+
+# -- audits --------------------------------------------------------------------
+
+def late_bill_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return au.late_bill_lines(tables_of(spark, folder))
+
+
+def late_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return au.late_ledger_rows(tables_of(spark, folder))
+
+
+def unparsed_bill_values(spark: SparkSession, folder: str) -> DataFrame:
+    return au.unparsed_bill_values(tables_of(spark, folder))
+
+
+def unparsed_ledger_values(spark: SparkSession, folder: str) -> DataFrame:
+    return au.unparsed_ledger_values(tables_of(spark, folder))
+
+
+def duplicate_bill_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return au.duplicate_bill_rows(tables_of(spark, folder))
+
+
+def duplicate_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return au.duplicate_ledger_rows(tables_of(spark, folder))
+
+
+def unit_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return au.unit_label_audit(tables_of(spark, folder))
+
+
+def shipment_master(spark: SparkSession, folder: str) -> DataFrame:
+    return au.shipment_master(tables_of(spark, folder))
+
+
+def shipments_in_several_ledgers(spark: SparkSession, folder: str) -> DataFrame:
+    return au.shipments_in_several_ledgers(tables_of(spark, folder))
+
+
+def unbilled_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    plan = plan_of(spark, folder, check_sides=False)
+    return au.unbilled_shipments(au.shipment_master(plan.tables), plan.bills_validated)
+
+
+def shipments_on_several_waybills(spark: SparkSession, folder: str) -> DataFrame:
+    return au.shipments_on_several_waybills(plan_of(spark, folder, check_sides=False).bills_validated)
+
+
+def bills_without_customs_week(spark: SparkSession, folder: str) -> DataFrame:
+    return au.bills_without_customs_week(plan_of(spark, folder).patched_bills)
+
+
+def waybill_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    plan = plan_of(spark, folder)
+    return au.waybill_price_conflicts(plan.patched_shipments, plan.freight_own)
+
+
+def customs_week_fee_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    plan = plan_of(spark, folder)
+    return au.customs_week_fee_conflicts(plan.patched_shipments, plan.customs_own)
+
+
+# -- reports over the comparison ---------------------------------------------
+
+def diff_column_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return an.diff_column_counts(plan_of(spark, folder).freight_annotated)
+
+
+def forwarder_recon_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return an.forwarder_recon_summary(plan_of(spark, folder).freight_annotated)
+
+
+def monthly_freight_spend(spark: SparkSession, folder: str) -> DataFrame:
+    plan = plan_of(spark, folder)
+    return an.monthly_freight_spend(plan.freight_carrier, plan.freight_own)
+
+
+def warehouse_rate_card(spark: SparkSession, folder: str) -> DataFrame:
+    return an.warehouse_rate_card(plan_of(spark, folder).freight_carrier)
+
+
+def top_freight_overcharges(spark: SparkSession, folder: str) -> DataFrame:
+    return an.top_freight_overcharges(plan_of(spark, folder).freight_annotated)
+
+
+def approx_distinct_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return an.approx_distinct_shipments(canonical_bill_rows(tables_of(spark, folder)))
+
+
+def approx_heavy_customs_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    return an.heavy_customs_weeks(nz.normalise_ledger(tables_of(spark, folder)))
+
+
+def approx_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return an.approx_weight_quantiles(au.shipment_master(tables_of(spark, folder)))
+
+
 # SQL statements of the jobs above (DuckDB dialect, input tables registered as
 # views under their names), written independently and used to test them.
 SOURCE_MANIFEST_SQL = pipeline_sql("select * from manifest")
@@ -180,12 +405,12 @@ HEADER_COLUMN_MAP_SQL = pipeline_sql("select * from column_map")
 BOUND_REGION_SQL = pipeline_sql("select * from region")
 INFER_COLUMN_TYPES_SQL = pipeline_sql(cl.INFER_COLUMN_TYPES_SQL_FINAL)
 CELLS_TO_BILL_LINES_SQL = pipeline_sql("select * from workbook_raw_rows")
-NORMALISE_WB_FAMILY_SQL = pipeline_sql("select * exclude (layout) from wb_rows")
-NORMALISE_TS_SQL = pipeline_sql("select * exclude (layout) from ts_rows")
-NORMALISE_DDD_SQL = pipeline_sql("select * exclude (layout) from ddd_rows")
-NORMALISE_JYD_SQL = pipeline_sql("select * exclude (layout) from jyd_rows")
-NORMALISE_LEDGER_SQL = pipeline_sql("select * from ledger_rows")
-CANONICAL_BILL_ROWS_SQL = pipeline_sql("select * from bill_rows")
+NORMALISE_WB_FAMILY_SQL = pipeline_sql("select * exclude (layout, loaded_at) from wb_rows")
+NORMALISE_TS_SQL = pipeline_sql("select * exclude (layout, loaded_at) from ts_rows")
+NORMALISE_DDD_SQL = pipeline_sql("select * exclude (layout, loaded_at) from ddd_rows")
+NORMALISE_JYD_SQL = pipeline_sql("select * exclude (layout, loaded_at) from jyd_rows")
+NORMALISE_LEDGER_SQL = pipeline_sql("select * exclude (loaded_at) from ledger_rows")
+CANONICAL_BILL_ROWS_SQL = pipeline_sql("select * exclude (loaded_at) from bill_rows")
 VALIDATE_BILL_SQL = pipeline_sql("select * from bills_validated")
 VALIDATE_SHIPMENT_SQL = pipeline_sql("select * from shipments_validated")
 BUILD_RELATION_SQL = pipeline_sql("select * from relation")
@@ -206,3 +431,84 @@ RECONCILE_GENERIC_LONG_SQL = with_ctes(
                      ("audit_long", _AUDIT_LONG.replace("freight_carrier_wide", "audit_wide"))],
     "select * from audit_long order by waybill_no nulls first, source")
 DIFFERENCE_REPORT_SQL = pipeline_sql("select * from difference_report")
+LATE_BILL_LINES_SQL = au.LATE_BILL_LINES_SQL
+LATE_LEDGER_ROWS_SQL = au.LATE_LEDGER_ROWS_SQL
+UNPARSED_BILL_VALUES_SQL = au.UNPARSED_BILL_VALUES_SQL
+UNPARSED_LEDGER_VALUES_SQL = au.UNPARSED_LEDGER_VALUES_SQL
+DUPLICATE_BILL_ROWS_SQL = au.DUPLICATE_BILL_ROWS_SQL
+DUPLICATE_LEDGER_ROWS_SQL = au.DUPLICATE_LEDGER_ROWS_SQL
+UNIT_LABEL_AUDIT_SQL = au.UNIT_LABEL_AUDIT_SQL
+SHIPMENT_MASTER_SQL = pipeline_sql(au.SHIPMENT_MASTER_SQL)
+SHIPMENTS_IN_SEVERAL_LEDGERS_SQL = pipeline_sql(au.SHIPMENTS_IN_SEVERAL_LEDGERS_SQL)
+UNBILLED_SHIPMENTS_SQL = with_ctes(PIPELINE_CTES + [("shipment_master", au.SHIPMENT_MASTER_SQL)],
+                                   au.UNBILLED_SHIPMENTS_SQL)
+SHIPMENTS_ON_SEVERAL_WAYBILLS_SQL = pipeline_sql(au.SHIPMENTS_ON_SEVERAL_WAYBILLS_SQL)
+BILLS_WITHOUT_CUSTOMS_WEEK_SQL = pipeline_sql(au.BILLS_WITHOUT_CUSTOMS_WEEK_SQL)
+WAYBILL_PRICE_CONFLICTS_SQL = pipeline_sql(au.WAYBILL_PRICE_CONFLICTS_SQL)
+CUSTOMS_WEEK_FEE_CONFLICTS_SQL = pipeline_sql(au.CUSTOMS_WEEK_FEE_CONFLICTS_SQL)
+DIFF_COLUMN_COUNTS_SQL = pipeline_sql(an.DIFF_COLUMN_COUNTS_SQL)
+FORWARDER_RECON_SUMMARY_SQL = pipeline_sql(an.FORWARDER_RECON_SUMMARY_SQL)
+MONTHLY_FREIGHT_SPEND_SQL = pipeline_sql(an.MONTHLY_FREIGHT_SPEND_SQL)
+WAREHOUSE_RATE_CARD_SQL = pipeline_sql(an.WAREHOUSE_RATE_CARD_SQL)
+TOP_FREIGHT_OVERCHARGES_SQL = pipeline_sql(an.TOP_FREIGHT_OVERCHARGES_SQL)
+_RUN_ROWS = """
+select 'freight' as report, waybill_no, null::varchar as customs_week, source, shipment_nos,
+       null::varchar as waybill_nos, ship_date, warehouse_code, forwarder, n_pieces, unit_price, chargeable_weight,
+       null::double as amount, summary
+from freight_long
+union all
+select 'customs' as report, null::varchar, customs_week, source, null::varchar, waybill_nos, null::date,
+       null::varchar, forwarder, null::double, null::double, null::double, amount, summary
+from customs_long
+"""
+RUN_RECONCILIATION_SQL = with_ctes(
+    PIPELINE_CTES + [("run_rows", _RUN_ROWS)],
+    "select * from run_rows order by case when report = 'freight' then 0 else 1 end, "
+    "waybill_no nulls first, customs_week nulls first, source")
+EXPORT_RECONCILIATION_SQL = RUN_RECONCILIATION_SQL
+EXPORT_WIDE_RESULTS_SQL = pipeline_sql(
+    "select 'freight_wide' as output, count(*) as n_rows from freight_carrier_wide "
+    "union all select 'customs_wide', count(*) from customs_carrier_wide")
+EXPORT_DIFFERENCES_SQL = pipeline_sql(
+    "select case when count(*) > 0 then 'written' else 'no differing rows' end as status, count(*) as n_rows "
+    "from difference_report")
+STAGE_METRICS_SQL = pipeline_sql("\nunion all\n".join(
+    f"select '{stage}' as stage, count(*) as n_rows from {table}" for stage, table in [
+        ("bill_rows", "bill_rows"), ("ledger_rows", "ledger_rows"), ("bills_validated", "bills_validated"),
+        ("shipments_validated", "shipments_validated"), ("relation", "relation"),
+        ("freight_carrier", "freight_carrier"), ("freight_own", "freight_own"),
+        ("customs_carrier", "customs_carrier"), ("customs_own", "customs_own"),
+        ("freight_compared", "freight_carrier_wide"), ("customs_compared", "customs_carrier_wide")]))
+
+# Results the streaming jobs reach once every row has arrived.
+BILL_STREAM_FREIGHT_TOTALS_SQL = pipeline_sql("""
+select forwarder, date_trunc('month', ship_date)::date as month, count(*) as n_rows,
+       coalesce(sum(unit_price * chargeable_weight), 0.0) as estimated_freight
+from (select * from wb_rows union all select * from ts_rows union all select * from ddd_rows
+      union all select * from jyd_rows) b
+where charge_type = 'freight'
+group by forwarder, date_trunc('month', ship_date)
+""")
+ON_TIME_BILL_COUNTS_SQL = pipeline_sql("""
+select forwarder, ship_date, count(*) as n_rows
+from (select * from wb_rows union all select * from ts_rows union all select * from ddd_rows
+      union all select * from jyd_rows) b
+where ship_date is not null and loaded_at <= ship_date::timestamp + interval 30 day
+group by forwarder, ship_date
+""")
+LEDGER_STREAM_VALIDATE_SQL = VALIDATE_SHIPMENT_SQL
+SHIPMENT_MASTER_UPSERT_SQL = pipeline_sql("""
+select shipment_no,
+       arg_max(source_id, (loaded_at, source_id, seq_no)) as source_id,
+       arg_max(seq_no, (loaded_at, source_id, seq_no)) as seq_no,
+       arg_max(customs_week, (loaded_at, source_id, seq_no)) as customs_week,
+       arg_max(warehouse_code, (loaded_at, source_id, seq_no)) as warehouse_code,
+       arg_max(n_pieces, (loaded_at, source_id, seq_no)) as n_pieces,
+       arg_max(chargeable_weight, (loaded_at, source_id, seq_no)) as chargeable_weight,
+       arg_max(unit_price, (loaded_at, source_id, seq_no)) as unit_price,
+       arg_max(customs_fee, (loaded_at, source_id, seq_no)) as customs_fee,
+       arg_max(ship_date, (loaded_at, source_id, seq_no)) as ship_date,
+       max(loaded_at) as loaded_at
+from ledger_rows where shipment_no is not null group by shipment_no
+""")
+INCREMENTAL_FREIGHT_RECONCILE_SQL = FREIGHT_RECONCILE_WIDE_SQL

@@ -8,16 +8,20 @@
       ─► comparisons (wide and long) ─► difference report
 
 Nothing runs until a result is written or collected. Stages read by several
-branches (validated bills and shipments, the relation) appear as identical
-sub-plans, so Spark reuses their shuffle output instead of recomputing them;
-no stage is cached in memory by default. With ``observe=True`` every stage
-counts its rows while the job runs (``stage_counts()`` after an action).
+branches (validated bills and shipments, the relation, the patched sides, the
+roll-ups and the comparisons) are persisted (memory, spilling to disk): each
+branch prunes other columns, so without it every branch would re-scan and
+re-shuffle the inputs. Lost cached blocks are recomputed from lineage.
+``release()`` frees them once the results are written. With ``observe=True``
+every stage counts its rows while the job runs (``stage_counts()`` after an
+action); a persisted stage is computed once, so it is counted once.
 """
 
 from __future__ import annotations
 
 from functools import cached_property, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -118,11 +122,13 @@ class ReconciliationPlan:
     """All stages of one reconciliation, built lazily from a table set."""
 
     def __init__(self, tables: TableSet, names: tuple[str, str] = (CARRIER, OWN), observe: bool = False,
-                 check_sides: bool = True):
+                 check_sides: bool = True, persist_shared: bool = True):
         self.tables = tables
         self.names = names
         self.observe = observe
+        self.persist_shared = persist_shared
         self._observations: dict[str, Observation] = {}
+        self._kept: list[DataFrame] = []
         if check_sides:
             require_sides(tables)
 
@@ -133,6 +139,20 @@ class ReconciliationPlan:
         self._observations[name] = obs
         return df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
 
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        """A stage read by several branches: observed if asked, then persisted."""
+        if not self.persist_shared:
+            return self._stage(name, df)
+        kept = self._stage(name, df).persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Free the persisted stages (call after the results are written)."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+
     def stage_counts(self) -> dict[str, int]:
         """Rows counted per stage by the actions run so far (``observe=True``)."""
         return {name: int(obs.get["n_rows"]) for name, obs in self._observations.items()}
@@ -149,43 +169,43 @@ class ReconciliationPlan:
 
     @cached_property
     def bills_validated(self) -> DataFrame:
-        return self._stage("bills_validated", validate_bills(self.bill_rows))
+        return self._shared("bills_validated", validate_bills(self.bill_rows))
 
     @cached_property
     def shipments_validated(self) -> DataFrame:
-        return self._stage("shipments_validated", validate_shipments(self.ledger_rows))
+        return self._shared("shipments_validated", validate_shipments(self.ledger_rows))
 
     # -- linking -----------------------------------------------------------
 
     @cached_property
     def relation(self) -> DataFrame:
-        return self._stage("relation", build_relation(self.bills_validated, self.shipments_validated))
+        return self._shared("relation", build_relation(self.bills_validated, self.shipments_validated))
 
     @cached_property
     def patched_bills(self) -> DataFrame:
-        return patch_bills(self.bills_validated, self.relation)
+        return self._shared("patched_bills", patch_bills(self.bills_validated, self.relation))
 
     @cached_property
     def patched_shipments(self) -> DataFrame:
-        return patch_shipments(self.shipments_validated, self.relation)
+        return self._shared("patched_shipments", patch_shipments(self.shipments_validated, self.relation))
 
     # -- roll-ups ----------------------------------------------------------
 
     @cached_property
     def freight_carrier(self) -> DataFrame:
-        return self._stage("freight_carrier", freight_bill_side(self.bills_validated))
+        return self._shared("freight_carrier", freight_bill_side(self.bills_validated))
 
     @cached_property
     def freight_own(self) -> DataFrame:
-        return self._stage("freight_own", freight_own_side(self.patched_shipments))
+        return self._shared("freight_own", freight_own_side(self.patched_shipments))
 
     @cached_property
     def customs_carrier(self) -> DataFrame:
-        return self._stage("customs_carrier", customs_bill_side(self.patched_bills))
+        return self._shared("customs_carrier", customs_bill_side(self.patched_bills))
 
     @cached_property
     def customs_own(self) -> DataFrame:
-        return self._stage("customs_own", customs_own_side(self.patched_shipments))
+        return self._shared("customs_own", customs_own_side(self.patched_shipments))
 
     # -- comparisons -------------------------------------------------------
 
@@ -200,12 +220,12 @@ class ReconciliationPlan:
     @cached_property
     def freight_annotated(self) -> DataFrame:
         c = self.freight_comparison
-        return self._stage("freight_compared", c.annotate(c.joined()))
+        return self._shared("freight_compared", c.annotate(c.joined()))
 
     @cached_property
     def customs_annotated(self) -> DataFrame:
         c = self.customs_comparison
-        return self._stage("customs_compared", c.annotate(c.joined()))
+        return self._shared("customs_compared", c.annotate(c.joined()))
 
     @cached_property
     def freight_wide(self) -> DataFrame:
@@ -260,7 +280,7 @@ PIPELINE_CTES = [
     ("manifest", SOURCE_MANIFEST_SQL),
     *CELLS_CTES,
     ("wb_rows", WB_FAMILY_ROWS_SQL),
-    ("workbook_rows", wb_family_rows_sql("workbook_raw_rows")),
+    ("workbook_rows", wb_family_rows_sql("workbook_raw_rows", loaded="null")),
     ("ts_rows", TS_ROWS_SQL),
     ("ddd_rows", DDD_ROWS_SQL),
     ("jyd_rows", JYD_ROWS_SQL),

@@ -66,3 +66,21 @@ def work_dir(spark: SparkSession) -> str:
 def sub_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared work folder (not created here)."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of a module to Python workers by value.
+
+    Functions run inside tasks (``mapInPandas``, ``applyInPandas``) are
+    normally found on the workers by module name; registering their module
+    here lets jobs run where the package is not installed on the executors.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass

@@ -22,6 +22,10 @@ BILL_LINE_TABLES = {
 }
 
 
+# Tables the derived control values are computed from.
+CONTROL_TABLES = ("bill_sources", "layout_labels", "sheet_cells")
+
+
 class TableSet:
     """Lazily opened tables of one reconciliation input."""
 
@@ -46,10 +50,18 @@ class TableSet:
         return self._derived[key]
 
     def with_table(self, name: str, df: DataFrame) -> TableSet:
-        """A copy of this set with ``name`` replaced by ``df``."""
+        """A copy of this set with ``name`` replaced by ``df``.
+
+        Derived values (the workbook control tables) depend only on the
+        manifest, the layout labels and the cells, so they are kept unless one
+        of those is replaced.
+        """
         frames = dict(self._frames)
         frames[name] = df
-        return TableSet(self.spark, self.folder, frames)
+        copy = TableSet(self.spark, self.folder, frames)
+        if name not in CONTROL_TABLES:
+            copy._derived = self._derived
+        return copy
 
     @property
     def bill_sources(self) -> DataFrame:

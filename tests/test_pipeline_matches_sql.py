@@ -57,3 +57,37 @@ def con(folder):
 def test_job_equals_sql(spark, folder, con, job, statement, ordered):
     df = getattr(jobs, job)(spark, folder)
     assert_same_rows(df, con, getattr(jobs, statement), ordered=ordered)
+
+
+REPORT_CASES = [
+    ("late_bill_lines", "LATE_BILL_LINES_SQL", False),
+    ("late_ledger_rows", "LATE_LEDGER_ROWS_SQL", False),
+    ("unparsed_bill_values", "UNPARSED_BILL_VALUES_SQL", False),
+    ("unparsed_ledger_values", "UNPARSED_LEDGER_VALUES_SQL", False),
+    ("duplicate_bill_rows", "DUPLICATE_BILL_ROWS_SQL", False),
+    ("duplicate_ledger_rows", "DUPLICATE_LEDGER_ROWS_SQL", False),
+    ("unit_label_audit", "UNIT_LABEL_AUDIT_SQL", False),
+    ("shipment_master", "SHIPMENT_MASTER_SQL", False),
+    ("shipments_in_several_ledgers", "SHIPMENTS_IN_SEVERAL_LEDGERS_SQL", False),
+    ("unbilled_shipments", "UNBILLED_SHIPMENTS_SQL", False),
+    ("shipments_on_several_waybills", "SHIPMENTS_ON_SEVERAL_WAYBILLS_SQL", False),
+    ("bills_without_customs_week", "BILLS_WITHOUT_CUSTOMS_WEEK_SQL", False),
+    ("waybill_price_conflicts", "WAYBILL_PRICE_CONFLICTS_SQL", False),
+    ("customs_week_fee_conflicts", "CUSTOMS_WEEK_FEE_CONFLICTS_SQL", False),
+    ("diff_column_counts", "DIFF_COLUMN_COUNTS_SQL", False),
+    ("forwarder_recon_summary", "FORWARDER_RECON_SUMMARY_SQL", False),
+    ("monthly_freight_spend", "MONTHLY_FREIGHT_SPEND_SQL", False),
+    ("warehouse_rate_card", "WAREHOUSE_RATE_CARD_SQL", False),
+    ("top_freight_overcharges", "TOP_FREIGHT_OVERCHARGES_SQL", True),
+    ("run_reconciliation", "RUN_RECONCILIATION_SQL", True),
+    ("export_reconciliation", "EXPORT_RECONCILIATION_SQL", True),
+    ("export_wide_results", "EXPORT_WIDE_RESULTS_SQL", False),
+    ("export_differences", "EXPORT_DIFFERENCES_SQL", False),
+    ("stage_metrics", "STAGE_METRICS_SQL", False),
+]
+
+
+@pytest.mark.parametrize("job,statement,ordered", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_equals_sql(spark, folder, con, job, statement, ordered):
+    df = getattr(jobs, job)(spark, folder)
+    assert_same_rows(df, con, getattr(jobs, statement), ordered=ordered)
