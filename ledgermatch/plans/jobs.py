@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 from ledgermatch.functions.sqltext import with_ctes
 from ledgermatch.operators import analytics as an
 from ledgermatch.operators import audits as au
+from ledgermatch.operators import graph as gr
 from ledgermatch.operators import normalise as nz
+from ledgermatch.operators import outliers as ol
 from ledgermatch.operators.reconcile import CARRIER, FREIGHT_AUDIT_RULES, OWN, Comparison, comparison_sql
 from ledgermatch.operators.validate import validate_shipments
 from ledgermatch.plans.pipeline import (
@@ -33,6 +35,7 @@ from ledgermatch.sinks.export import export_wide_results as write_wide
 from ledgermatch.sources import cells as cl
 from ledgermatch.sources.manifest import require_sides
 from ledgermatch.sources.manifest import source_manifest as manifest_rows
+from ledgermatch.sources import readiness as rd
 from ledgermatch.sources.readiness import source_readiness as readiness_rows
 from ledgermatch.sources.tables import TableSet
 
@@ -395,9 +398,25 @@ def approx_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return an.approx_weight_quantiles(au.shipment_master(tables_of(spark, folder)))
 
 
+
+# -- groups and models ---------------------------------------------------------
+
+def waybill_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Waybills connected through shared shipments, with their group's size."""
+    return gr.waybill_groups(plan_of(spark, folder, check_sides=False).bills_validated)
+
+
+def freight_price_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed freight prices scored against their lane and month's expected price."""
+    plan = plan_of(spark, folder)
+    freight = plan.bills_validated.where(F.col("charge_type") == "freight")
+    return ol.price_outliers(freight, plan.patched_shipments)
+
+
 # SQL statements of the jobs above (DuckDB dialect, input tables registered as
 # views under their names), written independently and used to test them.
 SOURCE_MANIFEST_SQL = pipeline_sql("select * from manifest")
+SOURCE_READINESS_SQL = pipeline_sql(rd.SOURCE_READINESS_SQL)
 LIST_SHEETS_SQL = cl.LIST_SHEETS_SQL
 CONVERT_CELLS_SQL = cl.CONVERT_CELLS_SQL
 LOCATE_HEADER_ROW_SQL = pipeline_sql("select * from header_rows")

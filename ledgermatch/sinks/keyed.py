@@ -120,9 +120,14 @@ def diff_changes(current: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per non-null key: the row with the largest ``order`` values."""
+    """One row per non-null key: the row with the largest ``order`` values.
+
+    Rows tied on ``order`` are told apart by their other columns, so the pick
+    does not depend on partitioning or arrival.
+    """
     cols = [c for c in df.columns if c not in keys]
+    rank = F.struct(*[F.col(o) for o in order], F.struct(*cols))
     best = (df.where(~any_null(keys))
               .groupBy(*keys)
-              .agg(F.max_by(F.struct(*cols), F.struct(*[F.col(o) for o in order])).alias("_v")))
+              .agg(F.max_by(F.struct(*cols), rank).alias("_v")))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols]).select(*df.columns)

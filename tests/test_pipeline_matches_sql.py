@@ -11,6 +11,7 @@ from ledgermatch.plans import jobs
 # (job, statement, whether the result order is part of the result)
 CASES = [
     ("source_manifest", "SOURCE_MANIFEST_SQL", False),
+    ("source_readiness", "SOURCE_READINESS_SQL", False),
     ("list_sheets", "LIST_SHEETS_SQL", False),
     ("convert_cells", "CONVERT_CELLS_SQL", False),
     ("locate_header_row", "LOCATE_HEADER_ROW_SQL", False),
