@@ -51,3 +51,31 @@ def distinct_in_order(df: DataFrame, group: Sequence[str], value: str, order: Se
     if null_if_any_null:
         text = F.when(~F.col("_has_null"), text)
     return joined.select(*group, text.alias(out))
+
+
+def rollup_with_list(df: DataFrame, group: Sequence[str], item: str, order: Sequence[str],
+                     firsts: Sequence[str], sums: Sequence[str], list_out: str, sep: str = ",",
+                     null_if_any_null: bool = False) -> DataFrame:
+    """Per group: first non-null values, sums, and the distinct ``item`` texts in order.
+
+    Two aggregations: per (group, item) the first position, each field's first
+    non-null value with its position, and partial sums; then per group the
+    smallest of those, the totals and the sorted list. Every step combines
+    map-side, and a hot group reaches one task only as its distinct items.
+    """
+    order_key = F.struct(*[F.col(o) for o in order])
+    step1 = [F.min(order_key).alias("_first")]
+    step1 += [F.min(F.when(F.col(f).isNotNull(), F.struct(*[F.col(o) for o in order], F.col(f).alias("v"))))
+               .alias(f"_f_{f}") for f in firsts]
+    step1 += [F.sum(s).alias(f"_s_{s}") for s in sums]
+    per_item = df.groupBy(*group, item).agg(*step1)
+    step2 = [F.min(f"_f_{f}")["v"].alias(f) for f in firsts]
+    step2 += [F.coalesce(F.sum(f"_s_{s}"), F.lit(0.0)).alias(s) for s in sums]
+    step2 += [F.array_sort(F.collect_list(F.when(F.col(item).isNotNull(),
+                                                 F.struct(F.col("_first"), F.col(item))))).alias("_items"),
+              F.max(F.col(item).isNull()).alias("_has_null")]
+    rolled = per_item.groupBy(*group).agg(*step2)
+    text = F.when(F.size("_items") > 0, F.array_join(F.transform("_items", lambda x: x[item]), sep))
+    if null_if_any_null:
+        text = F.when(~F.col("_has_null"), text)
+    return rolled.withColumn(list_out, text).drop("_items", "_has_null")

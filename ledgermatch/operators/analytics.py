@@ -6,6 +6,7 @@ sides' columns) or the roll-ups, so none repeats the comparison join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,11 +107,13 @@ def heavy_customs_weeks(ledger_rows: DataFrame, min_share: float = 0.045) -> Dat
     """Customs weeks holding at least ``min_share`` of all ledger rows (null week included).
 
     Counts per week combine map-side, so a hot week costs one row per task in
-    the shuffle; the shares are then exact.
+    the shuffle; the counts (one row per week) are kept and summed for the
+    total, so the shares are exact and the ledger is read once.
     """
-    per_week = ledger_rows.groupBy("customs_week").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy())
-    return (per_week.select("customs_week", (F.col("n") / total).alias("approx_share"))
+    per_week = (ledger_rows.groupBy("customs_week").agg(F.count(F.lit(1)).alias("n"))
+                           .persist(StorageLevel.MEMORY_AND_DISK))
+    total = per_week.agg(F.sum("n")).first()[0] or 0
+    return (per_week.select("customs_week", (F.col("n") / F.lit(max(total, 1))).alias("approx_share"))
                     .where(F.col("approx_share") >= min_share))
 
 
@@ -131,15 +134,11 @@ def comparison_frame(comparison: Comparison) -> DataFrame:
 
 # SQL statements of the same rules (DuckDB dialect), used to test the jobs.
 # They read the SQL stages of ``plans.pipeline``.
-DIFF_COLUMN_COUNTS_SQL = """
-select c.forwarder, x.column_name as "column", count(*) as n_waybills,
-       count(case x.column_name when 'n_pieces' then w.n_pieces_diff when 'unit_price' then w.unit_price_diff
-                  else w.chargeable_weight_diff end) as n_diff
-from freight_carrier_wide w join freight_carrier c on c.waybill_no = w.waybill_no,
-     (values ('n_pieces'), ('unit_price'), ('chargeable_weight')) x(column_name)
+DIFF_COLUMN_COUNTS_SQL = "\nunion all\n".join(f"""
+select c.forwarder, '{name}' as "column", count(*) as n_waybills, count(w.{name}_diff) as n_diff
+from freight_carrier_wide w join freight_carrier c on c.waybill_no = w.waybill_no
 where w.side = 'both'
-group by c.forwarder, x.column_name
-"""
+group by c.forwarder""" for name in COMPARED_FREIGHT_COLUMNS)
 
 FORWARDER_RECON_SUMMARY_SQL = """
 select coalesce(c.forwarder, o.forwarder) as forwarder, count(*) as n_waybills,

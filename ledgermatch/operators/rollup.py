@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.aggregates import distinct_in_order, first_non_null, sum_or_zero
+from ledgermatch.functions.aggregates import distinct_in_order, first_non_null, rollup_with_list
 from ledgermatch.functions.sqltext import sql_first, sql_seq
 from ledgermatch.operators.linking import left_join_on_key
 from ledgermatch.operators.normalise import CUSTOMS, FREIGHT
@@ -43,17 +43,10 @@ def freight_bill_side(bills: DataFrame) -> DataFrame:
 
 def freight_own_side(patched_shipments: DataFrame) -> DataFrame:
     """Own shipments, one row per waybill: pieces and weight summed, shipments listed."""
-    order = _order()
-    main = (patched_shipments.groupBy("waybill_no")
-            .agg(sum_or_zero("n_pieces").alias("n_pieces"),
-                 sum_or_zero("chargeable_weight").alias("chargeable_weight"),
-                 first_non_null("unit_price", order).alias("unit_price"),
-                 first_non_null("ship_date", order).alias("ship_date"),
-                 first_non_null("warehouse_code", order).alias("warehouse_code"),
-                 first_non_null("forwarder", order).alias("forwarder")))
     ordered = patched_shipments.withColumn("_seq", seq_key("first_seq_no"))
-    lists = distinct_in_order(ordered, ["waybill_no"], "shipment_no", ["source_id", "_seq"], "shipment_nos")
-    return left_join_null_safe(main, lists, "waybill_no").select(*FREIGHT_COLUMNS)
+    return rollup_with_list(ordered, ["waybill_no"], "shipment_no", ["source_id", "_seq"],
+                            firsts=["unit_price", "ship_date", "warehouse_code", "forwarder"],
+                            sums=["n_pieces", "chargeable_weight"], list_out="shipment_nos").select(*FREIGHT_COLUMNS)
 
 
 def left_join_null_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -82,14 +75,11 @@ def customs_bill_side(patched_bills: DataFrame) -> DataFrame:
 
 def customs_own_side(patched_shipments: DataFrame) -> DataFrame:
     """Own shipments, one row per customs week (null week is one group)."""
-    order = _order()
-    main = (patched_shipments.groupBy("customs_week")
-            .agg(first_non_null("forwarder", order).alias("forwarder"),
-                 first_non_null("customs_fee", order).alias("amount")))
-    ordered = patched_shipments.withColumn("_seq", seq_key("first_seq_no"))
-    lists = distinct_in_order(ordered, ["customs_week"], "waybill_no", ["source_id", "_seq"], "waybill_nos",
-                              null_if_any_null=True)
-    return left_join_null_safe(main, lists, "customs_week").select(*CUSTOMS_COLUMNS)
+    ordered = (patched_shipments.withColumn("_seq", seq_key("first_seq_no"))
+                                .withColumnRenamed("customs_fee", "amount"))
+    return rollup_with_list(ordered, ["customs_week"], "waybill_no", ["source_id", "_seq"],
+                            firsts=["forwarder", "amount"], sums=[], list_out="waybill_nos",
+                            null_if_any_null=True).select(*CUSTOMS_COLUMNS)
 
 
 # SQL statements of the same rules (DuckDB dialect), used to test the jobs.

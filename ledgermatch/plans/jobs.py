@@ -249,10 +249,13 @@ def _run_order(df: DataFrame) -> DataFrame:
 def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: writes the freight and customs long results and returns them.
 
-    Fails before reading data when a side has no chosen source. Outputs are
-    replaced on every run (one folder per report under the work folder).
+    Fails before reading data when a side has no chosen source, and before
+    the comparison when a chosen source is not ready (see ``source_readiness``).
+    Outputs are replaced on every run (one folder per report under the work
+    folder).
     """
     plan = plan_of(spark, folder, fresh=True)
+    rd.require_ready(readiness_rows(plan.tables))
     out = output_dir(spark, "run_reconciliation")
     write_table(plan.combined_long(), out, partition_by="report")
     plan.release()

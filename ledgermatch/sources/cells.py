@@ -75,7 +75,7 @@ def control_table(df: DataFrame) -> DataFrame:
 
 def xlsx_labels(tables: TableSet) -> DataFrame:
     """Effective labels of the chosen workbook sources."""
-    return tables.derived("xlsx_labels", lambda: control_table(
+    return tables.derived("xlsx_labels", lambda: (
         source_manifest(tables)
         .where(F.col("file_format") == "xlsx")
         .select("source_id", "layout", "path", "sheet", "field", "label", "is_primary")))
