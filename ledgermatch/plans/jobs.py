@@ -41,9 +41,10 @@ from ledgermatch.sources.tables import TableSet
 
 
 def prepare(spark: SparkSession) -> None:
-    """Session settings the jobs rely on: UTC dates and ANSI casts."""
+    """Session settings the jobs rely on: UTC dates, ANSI casts, bounded plan text."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    spark.conf.set("spark.sql.maxPlanStringLength", str(1_000_000))
 
 
 # Table sets and plans kept per (application, folder): the jobs of one session

@@ -122,11 +122,14 @@ class ReconciliationPlan:
     """All stages of one reconciliation, built lazily from a table set."""
 
     def __init__(self, tables: TableSet, names: tuple[str, str] = (CARRIER, OWN), observe: bool = False,
-                 check_sides: bool = True, persist_shared: bool = True):
+                 check_sides: bool = True, persist_shared: bool = True,
+                 bill_rows: DataFrame | None = None, ledger_rows: DataFrame | None = None):
         self.tables = tables
         self.names = names
         self.observe = observe
         self.persist_shared = persist_shared
+        self._given_bill_rows = bill_rows
+        self._given_ledger_rows = ledger_rows
         self._observations: dict[str, Observation] = {}
         self._kept: list[DataFrame] = []
         if check_sides:
@@ -161,11 +164,13 @@ class ReconciliationPlan:
 
     @cached_property
     def bill_rows(self) -> DataFrame:
-        return self._stage("bill_rows", canonical_bill_rows(self.tables))
+        rows = self._given_bill_rows if self._given_bill_rows is not None else canonical_bill_rows(self.tables)
+        return self._stage("bill_rows", rows)
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
-        return self._stage("ledger_rows", normalise_ledger(self.tables))
+        rows = self._given_ledger_rows if self._given_ledger_rows is not None else normalise_ledger(self.tables)
+        return self._stage("ledger_rows", rows)
 
     @cached_property
     def bills_validated(self) -> DataFrame:

@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # plans with persisted stages print their cached plans; cap the text that
+    # adaptive execution builds on every re-plan
+    "spark.sql.maxPlanStringLength": str(1_000_000),
     # streaming state (e.g. one entry per validated shipment) lives on local
     # disk in RocksDB instead of executor memory, checkpointed with each batch
     "spark.sql.streaming.stateStore.providerClass":

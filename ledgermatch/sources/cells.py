@@ -19,7 +19,7 @@ from ledgermatch.functions.dates import serial_day_date
 from ledgermatch.functions.numbers import plain_decimal
 from ledgermatch.functions.sqltext import sql_plain_decimal
 from ledgermatch.sources.manifest import WB_FAMILY, small_side, source_manifest
-from ledgermatch.session import work_dir
+from ledgermatch.session import sub_dir
 from ledgermatch.sources.tables import TableSet
 
 NUMBER_TYPES = ("int", "float")
@@ -62,15 +62,16 @@ def convert_cells(cells: DataFrame) -> DataFrame:
                         truth.alias("bool_value"))
 
 
-def control_table(df: DataFrame) -> DataFrame:
+def control_table(tables: TableSet, name: str, df: DataFrame) -> DataFrame:
     """Materialise a small per-source control table and cut its lineage.
 
-    The table is written by a reliable checkpoint to the session's shared work
-    folder, so later plans read a few rows instead of repeating the cell scans
-    that produced them.
+    The table is written once to the session's shared work folder (one job)
+    and read back, so later plans read a few rows instead of repeating the
+    cell scans that produced it, and a lost executor loses nothing.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = sub_dir(df.sparkSession, "ledgermatch-control", tables.run_id, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def xlsx_labels(tables: TableSet) -> DataFrame:
@@ -88,7 +89,8 @@ def locate_header_row(tables: TableSet, _building: bool = False) -> DataFrame:
     whose sheet has no such row (or no cells) get a null header row.
     """
     if not _building:
-        return tables.derived("locate_header_row", lambda: control_table(locate_header_row(tables, True)))
+        return tables.derived("locate_header_row",
+                              lambda: control_table(tables, "header_rows", locate_header_row(tables, True)))
     labels = xlsx_labels(tables)
     wanted = labels.groupBy("source_id", "path", "sheet").agg(F.count_distinct("label").alias("n_labels"))
     label_keys = small_side(labels.select("source_id", "path", "sheet", "label").distinct())
@@ -111,7 +113,7 @@ def header_column_map(tables: TableSet, headers: DataFrame | None = None) -> Dat
     """Column of each field's label in the header row (leftmost when repeated)."""
     if headers is None:
         return tables.derived("header_column_map", lambda: control_table(
-            header_column_map(tables, locate_header_row(tables))))
+            tables, "column_map", header_column_map(tables, locate_header_row(tables))))
     labels = xlsx_labels(tables)
     keys = small_side(
         headers.where(F.col("header_row").isNotNull())
@@ -134,7 +136,7 @@ def bound_region(tables: TableSet, headers: DataFrame | None = None,
     """
     if headers is None and columns is None:
         return tables.derived("bound_region", lambda: control_table(
-            bound_region(tables, locate_header_row(tables), header_column_map(tables))))
+            tables, "region", bound_region(tables, locate_header_row(tables), header_column_map(tables))))
     headers = headers if headers is not None else locate_header_row(tables)
     columns = columns if columns is not None else header_column_map(tables)
     primary_fields = xlsx_labels(tables).where(F.col("is_primary")).select("source_id", "field")

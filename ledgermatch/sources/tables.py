@@ -7,6 +7,7 @@ on files, on a catalog or on frames built in memory.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ class TableSet:
         self.folder = folder
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._derived: dict[str, object] = {}
+        self.run_id = uuid.uuid4().hex
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -61,6 +63,7 @@ class TableSet:
         copy = TableSet(self.spark, self.folder, frames)
         if name not in CONTROL_TABLES:
             copy._derived = self._derived
+            copy.run_id = self.run_id
         return copy
 
     @property
