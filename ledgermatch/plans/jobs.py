@@ -8,6 +8,8 @@ shared work folder and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +35,9 @@ from ledgermatch.sinks.export import counts_frame, export_long_results, read_csv
 from ledgermatch.sinks.export import export_differences as write_differences
 from ledgermatch.sinks.export import export_wide_results as write_wide
 from ledgermatch.sources import cells as cl
+from ledgermatch.sources import readiness as rd
 from ledgermatch.sources.manifest import require_sides
 from ledgermatch.sources.manifest import source_manifest as manifest_rows
-from ledgermatch.sources import readiness as rd
 from ledgermatch.sources.readiness import source_readiness as readiness_rows
 from ledgermatch.sources.tables import TableSet
 
@@ -411,8 +413,16 @@ def waybill_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def freight_price_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Billed freight prices scored against their lane and month's expected price."""
-    plan = plan_of(spark, folder)
+    """Billed freight prices scored against their lane and month's expected price.
+
+    Learned from the bills delivered as tables (the four bill tables) and the
+    own ledger.
+    """
+    tables = tables_of(spark, folder)
+    require_sides(tables)
+    table_bills = reduce(DataFrame.unionByName, [
+        nz.normalise_wb_family(tables), nz.normalise_ts(tables), nz.normalise_ddd(tables), nz.normalise_jyd(tables)])
+    plan = ReconciliationPlan(tables, check_sides=False, bill_rows=table_bills)
     freight = plan.bills_validated.where(F.col("charge_type") == "freight")
     return ol.price_outliers(freight, plan.patched_shipments)
 

@@ -7,7 +7,9 @@ it and a total row at the end. The steps here find the header row, map each
 field to its column, bound the data rows by the primary column and pivot the
 region into raw bill rows of the wb-family shape. All steps are joins and
 aggregations over the cells; the per-source control rows (labels, regions,
-column maps) are small and broadcast after a size check.
+column maps) are small: they are written once per input to the shared work
+folder and joined to the cells as broadcasts while under Spark's size
+threshold.
 """
 
 from __future__ import annotations
