@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.errors import MissingSourceError, UnknownLayoutError
+from ledgermatch.errors import MissingSourceError, SchemaMismatchError, UnknownLayoutError
 from ledgermatch.sources.tables import TableSet
 
 CARRIER_LAYOUTS = ("wb", "grt", "jm", "ts", "ddd", "jyd")
@@ -90,6 +90,32 @@ def source_manifest(tables: TableSet) -> DataFrame:
     return rows
 
 
+def rename_by_labels(df: DataFrame, labels: dict[str, str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns named by header labels renamed to field names, all at once.
+
+    ``labels`` maps field → label (a layout's preset labels with a source's
+    overrides applied, see ``effective_labels``). Every label must be a column
+    of ``df``; only the mapped columns (and ``keep``) remain. One ``select``
+    renames simultaneously, so a label equal to another field's name is safe.
+    """
+    missing = [label for label in labels.values() if label not in df.columns]
+    if missing:
+        raise SchemaMismatchError(f"header labels not found: {missing}")
+    return df.select(*[F.col(c) for c in keep], *[F.col(label).alias(field) for field, label in labels.items()])
+
+
+def effective_labels(preset: dict[str, str], overrides: list[tuple[str, str]]) -> dict[str, str]:
+    """A layout's field → label map after a source's (label, actual) overrides.
+
+    An override whose label is not one of the preset labels is ignored; when
+    several match, the last wins.
+    """
+    by_label = {}
+    for label, actual in overrides:
+        by_label[label] = actual
+    return {field: by_label.get(label, label) for field, label in preset.items()}
+
+
 def unknown_layout_sources(tables: TableSet) -> DataFrame:
     """Chosen sources whose layout has no labels."""
     known = layout_fields(tables).select("layout").distinct()

@@ -23,6 +23,36 @@ BILL_LINE_TABLES = {
 }
 
 
+# Declared types of the raw line tables, so that files without types (CSV)
+# feed the normalisers exactly like Parquet tables do.
+RAW_SCHEMAS = {
+    "wb_bill_lines": "source_id bigint, seq_no int, ship_date string, waybill_no string, shipment_nos string, "
+                     "warehouse_code string, n_pieces double, chargeable_weight double, unit_price string, "
+                     "fee_type string, amount double, remark string, loaded_at timestamp_ntz",
+    "ts_bill_lines": "source_id bigint, seq_no int, ship_date string, shipment_nos string, waybill_no string, "
+                     "address_code string, n_pieces double, chargeable_weight double, unit_price double, "
+                     "unit string, amount double, loaded_at timestamp_ntz",
+    "ddd_bill_lines": "source_id bigint, seq_no int, checkin_date string, waybill_no string, fba_nos string, "
+                      "destination string, n_pieces double, chargeable_weight double, formula string, "
+                      "loaded_at timestamp_ntz",
+    "jyd_bill_lines": "source_id bigint, checkin_date string, waybill_no string, fba_nos string, "
+                      "destination string, n_pieces double, chargeable_weight double, freight double, "
+                      "other_fee double, loaded_at timestamp_ntz",
+    "ledger_lines": "source_id bigint, seq_no int, customs_week string, shipment_no string, warehouse_code string, "
+                    "n_cartons double, chargeable_weight double, unit_price double, customs_fee string, "
+                    "pickup_date string, loaded_at timestamp_ntz",
+}
+
+# Text is kept exactly: no trimming of leading or trailing spaces on either side.
+CSV_READ_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "escape": '"', "multiLine": "true",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A raw line table delivered as delimited text with a header row, typed as declared."""
+    return spark.read.options(**CSV_READ_OPTIONS).schema(RAW_SCHEMAS[name]).csv(path)
+
+
 # Tables the derived control values are computed from.
 CONTROL_TABLES = ("bill_sources", "layout_labels", "sheet_cells")
 
