@@ -82,7 +82,7 @@ from ledgermatch.sources.manifest import (
     SOURCE_MANIFEST_SQL,
     WB_FAMILY,
     attach_sources,
-    chosen_sources,
+    chosen_layouts,
     require_sides,
 )
 from ledgermatch.sources.tables import TableSet
@@ -111,7 +111,7 @@ def canonical_bill_rows(tables: TableSet) -> DataFrame:
 
     Fails (reading only the manifest) when no chosen carrier source exists.
     """
-    if chosen_sources(tables, CARRIER_LAYOUTS).limit(1).count() == 0:
+    if not chosen_layouts(tables) & set(CARRIER_LAYOUTS):
         raise MissingSourceError("no chosen carrier bill source")
     parts = [normalise_wb_family(tables, True), workbook_bill_rows(tables, True), normalise_ts(tables, True),
              normalise_ddd(tables, True), normalise_jyd(tables, True)]

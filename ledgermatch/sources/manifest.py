@@ -122,12 +122,18 @@ def unknown_layout_sources(tables: TableSet) -> DataFrame:
     return chosen_sources(tables).join(known, "layout", "left_anti")
 
 
+def chosen_layouts(tables: TableSet) -> set[str]:
+    """Layouts of the chosen sources (a few values, read once per table set)."""
+    return tables.derived("chosen_layouts", lambda: {
+        r["layout"] for r in chosen_sources(tables).select("layout").distinct().collect()})
+
+
 def require_sides(tables: TableSet) -> None:
     """Fail before any data is read if a side has no chosen source.
 
     Reads only the manifest (a handful of rows per delivered file).
     """
-    sides = {r["layout"] for r in chosen_sources(tables).select("layout").distinct().collect()}
+    sides = chosen_layouts(tables)
     if not sides & set(CARRIER_LAYOUTS):
         raise MissingSourceError("no chosen carrier bill source")
     if not sides & set(OWN_LAYOUTS):
