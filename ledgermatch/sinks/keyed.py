@@ -7,6 +7,9 @@ leaves the same files (no row is added twice). Reading resolves every key to
 its latest change and drops deleted keys. Rows whose key is null cannot be
 told apart by key, so they are kept as one set: a batch that changes them
 writes the whole set again and notes its id under ``<path>_null_sets``.
+``compact`` folds the changes up to a batch into a snapshot
+(``<path>_snapshots``) that later reads start from, so reading does not grow
+with the number of batches.
 
 Every batch writes in proportion to its changes, the table needs no format
 beyond Parquet, and it survives lost executors and restarts.
@@ -53,6 +56,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.nulls_are_values = nulls_are_values
         self.null_sets_path = path + "_null_sets"
+        self.snapshots_path = path + "_snapshots"
 
     def write_batch(self, batch_id: int, upserts: DataFrame, deleted_keys: DataFrame | None = None,
                     null_rows: DataFrame | None = None) -> None:
@@ -78,11 +82,42 @@ class KeyedTable:
     def exists(self, spark: SparkSession) -> bool:
         return _exists(spark, self.path)
 
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
+        """Id of the newest snapshot at or before ``upto`` (listing the folder only)."""
+        if not _exists(spark, self.snapshots_path):
+            return None
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.snapshots_path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        ids = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name.split("=", 1)[1]))
+        ids = [i for i in ids if upto is None or i <= upto]
+        return max(ids) if ids else None
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold all changes up to ``batch_id`` into one snapshot that later reads start from.
+
+        Reads after this touch the snapshot and the changes of later batches
+        only. Writing the snapshot again for the same batch replaces it.
+        """
+        current = self.read(spark, upto=batch_id)
+        current.write.mode("overwrite").parquet(os.path.join(self.snapshots_path, f"batch_id={batch_id}"))
+
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The current rows: latest change per key, deletions dropped, latest null set."""
         changes = spark.read.parquet(self.path)
         if upto is not None:
             changes = changes.where(F.col("batch_id") <= upto)
+        snapshot = self._latest_snapshot(spark, upto)
+        if snapshot is not None:
+            base = (spark.read.parquet(os.path.join(self.snapshots_path, f"batch_id={snapshot}"))
+                         .withColumn("batch_id", F.lit(snapshot))
+                         .withColumn("_kind", F.when(any_null(self.keys) & F.lit(not self.nulls_are_values),
+                                                     F.lit(NULL_SET)).otherwise(F.lit(ROW))))
+            changes = base.unionByName(changes.where(F.col("batch_id") > snapshot).select(*base.columns))
         data_cols = [c for c in changes.columns if c not in ("_kind", "batch_id")]
         values = [c for c in data_cols if c not in self.keys]
         keyed = changes.where(F.col("_kind").isin(ROW, DELETE))
@@ -91,11 +126,15 @@ class KeyedTable:
         latest = keyed.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "_kind"), "batch_id").alias("_v"))
         rows = (latest.where(F.col("_v._kind") == ROW)
                       .select(*[F.col(c) if c in self.keys else F.col(f"_v.{c}").alias(c) for c in data_cols]))
-        if not _exists(spark, self.null_sets_path):
+        if self.nulls_are_values:
             return rows
-        marks = spark.read.parquet(self.null_sets_path)
+        marks = (spark.read.parquet(self.null_sets_path) if _exists(spark, self.null_sets_path)
+                 else spark.createDataFrame([], "batch_id int"))
         if upto is not None:
             marks = marks.where(F.col("batch_id") <= upto)
+        if snapshot is not None:
+            marks = marks.where(F.col("batch_id") > snapshot).unionByName(
+                spark.createDataFrame([(snapshot,)], "batch_id int"))
         last = marks.agg(F.max("batch_id").alias("_last"))
         nulls = (changes.where(F.col("_kind") == NULL_SET)
                         .join(F.broadcast(last), F.col("batch_id") == F.col("_last"), "inner")

@@ -66,11 +66,21 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, files_pe
     return reader.parquet(folder)
 
 
-def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True
-                 ) -> StreamingQuery:
+# Batches between two snapshots of a keyed result table.
+COMPACT_EVERY = 20
+
+
+def _maybe_compact(table: KeyedTable, spark: SparkSession, batch_id: int, every: int) -> None:
+    if every and batch_id > 0 and batch_id % every == 0:
+        table.compact(spark, batch_id)
+
+
+def run_to_table(updates: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True,
+                 compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Write the changed rows of a streaming aggregation to ``table`` batch by batch."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch_id, batch)
+        _maybe_compact(table, batch.sparkSession, batch_id, compact_every)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(merge)
                      .option("checkpointLocation", checkpoint))
@@ -137,7 +147,7 @@ UPSERT_ORDER = ["loaded_at", "source_id", "seq_no"]
 
 
 def upsert_shipments(ledger_stream: DataFrame, tables: TableSet, table: KeyedTable, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge ledger rows into a shipment table: the latest delivered row per shipment wins.
 
     Latest means the largest (loaded_at, source_id, seq_no). Each batch is
@@ -154,6 +164,7 @@ def upsert_shipments(ledger_stream: DataFrame, tables: TableSet, table: KeyedTab
             both = best.unionByName(current.join(best.select("shipment_no"), "shipment_no", "left_semi"))
             best = latest_per_key(both, ["shipment_no"], UPSERT_ORDER)
         table.write_batch(batch_id, best)
+        _maybe_compact(table, spark, batch_id, compact_every)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -201,10 +212,11 @@ class IncrementalFreightReconcile:
     ledger rows of their shipments; every other waybill keeps its row.
     """
 
-    def __init__(self, static: TableSet, store: str, target: KeyedTable):
+    def __init__(self, static: TableSet, store: str, target: KeyedTable, compact_every: int = COMPACT_EVERY):
         self.static = static
         self.store = store
         self.target = target
+        self.compact_every = compact_every
 
     def _arrived(self, spark: SparkSession, table: str, upto: int) -> DataFrame:
         df = spark.read.parquet(os.path.join(self.store, table))
@@ -277,6 +289,7 @@ class IncrementalFreightReconcile:
                        .join(affected, "waybill_no", "left_semi"))
             upserts, deleted = diff_changes(current, fresh, ["waybill_no"])
             self.target.write_batch(batch_id, upserts, deleted, null_rows=wide.where(F.col("waybill_no").isNull()))
+            _maybe_compact(self.target, spark, batch_id, self.compact_every)
         finally:
             wide.unpersist()
             for df in kept:

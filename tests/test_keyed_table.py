@@ -56,3 +56,20 @@ def test_latest_per_key_breaks_ties_by_the_row(spark):
                                "k string, t int, v double")
     got = [tuple(r) for r in latest_per_key(df.repartition(3), ["k"], ["t"]).collect()]
     assert got == [("a", 2, 3.0)]
+
+
+def test_compaction_keeps_the_same_rows(spark, scratch):
+    t = KeyedTable(str(scratch / f"t-{uuid.uuid4().hex}"), ["k"])
+    t.write_batch(0, spark.createDataFrame([("a", 1.0), ("b", 2.0)], SCHEMA),
+                  null_rows=spark.createDataFrame([(None, 9.0)], SCHEMA))
+    t.write_batch(1, spark.createDataFrame([("c", 3.0)], SCHEMA),
+                  deleted_keys=spark.createDataFrame([("a",)], "k string"))
+    before = rows(t, spark)
+    t.compact(spark, 1)
+    assert rows(t, spark) == before
+    t.write_batch(2, spark.createDataFrame([("b", 5.0)], SCHEMA),
+                  deleted_keys=spark.createDataFrame([("c",)], "k string"))
+    assert rows(t, spark) == sorted([("b", 5.0), (None, 9.0)], key=str)
+    t.write_batch(3, spark.createDataFrame([], SCHEMA), null_rows=spark.createDataFrame([], SCHEMA))
+    assert rows(t, spark) == [("b", 5.0)]
+    assert rows(t, spark, upto=1) == before
