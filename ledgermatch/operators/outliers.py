@@ -5,7 +5,7 @@ each lane and period the model learns a robust centre and spread of the
 billed freight unit prices – the median and the median absolute deviation
 (MAD, scaled by 1.4826 to match a standard deviation for normal data) – from
 the carrier's freight rows, and the median own-ledger price of the same lane
-and month as a second reference. A billed price is flagged when its robust
+and month as a second yardstick. A billed price is flagged when its robust
 score |price − median| / spread exceeds a threshold (3.5 by default); the
 spread has a floor (a share of the median) so that a lane with identical
 prices does not flag every cent.
