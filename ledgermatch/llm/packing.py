@@ -18,17 +18,17 @@ from __future__ import annotations
 
 import functools
 import os
-import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from ledgermatch.llm.subwords import Chunks, byte_symbols, chunks_of, lower_each
+from ledgermatch.llm.subwords import Chunks, byte_symbols, chunks_of, split_words
 from ledgermatch.session import work_dir
 
 #: Parts in which the pieces of one length are numbered.
@@ -114,27 +114,26 @@ class IdEncoder:
     """Token ids of texts as little-endian bytes, by the model of a ``tokenizers`` file."""
 
     def __init__(self, path: str):
-        import regex
-
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         state = self.tokenizer.get_added_tokens_decoder()
         self.specials = {t.content: i for i, t in state.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self.starts = {s[:2] for s in self.specials}
-        self.bytes = {b: c for b, c in enumerate(byte_symbols())}
+        self.bytes = dict(enumerate(byte_symbols()))
+        self.ids = [i.to_bytes(_ID_BYTES, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
         self.known_words = Chunks(self.word)
         self.known = Chunks(self.chunk)
 
     def word(self, word: str) -> bytes:
-        if not word.isascii():
+        if not (word.isascii() and word.isprintable()):
             word = word.encode("utf-8").decode("latin-1").translate(self.bytes)
-        return b"".join([t.id.to_bytes(_ID_BYTES, "little") for t in self.model.tokenize(word)])
+        ids = self.ids
+        return b"".join([ids[t.id] for t in self.model.tokenize(word)])
 
     def chunk(self, chunk: str) -> bytes:
-        words = self.words.findall(lower_each(unicodedata.normalize("NFC", chunk)))
-        return b"".join(map(self.known_words.__getitem__, words))
+        return b"".join(map(self.known_words.__getitem__, split_words(chunk, self.words)))
 
     def text(self, text: str) -> bytes:
         if self.cut and any(s in text for s in self.starts):

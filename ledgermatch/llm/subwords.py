@@ -68,6 +68,19 @@ def chunks_of(text: str) -> list[str]:
     return text.split()
 
 
+def split_words(chunk: str, pattern: regex.Pattern) -> list[str]:
+    """The words of a stretch without white space, normalised (NFC) and in lower case.
+
+    Plain words, alone or with a comma or full stop, don't need the pattern.
+    """
+    chunk = lower_each(chunk if chunk.isascii() else unicodedata.normalize("NFC", chunk))
+    if chunk.isalpha():
+        return [chunk]
+    if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
+        return [chunk[:-1], chunk[-1]]
+    return pattern.findall(chunk)
+
+
 class MergeCounter:
     """Counts the tokens of texts under one vocabulary file."""
 
@@ -126,7 +139,7 @@ class MergeCounter:
         return count
 
     def chunk(self, chunk: str) -> int:
-        return sum(map(self.known_words.__getitem__, self.words.findall(lower_each(unicodedata.normalize("NFC", chunk)))))
+        return sum(map(self.known_words.__getitem__, split_words(chunk, self.words)))
 
     def text(self, text: str) -> int:
         """Tokens of a whole text; a special string inside it counts as its one token."""
