@@ -113,15 +113,16 @@ def _count_links(nodes: DataFrame, components: DataFrame, limit: float) -> DataF
     meetings = (components.join(blocks, "component")
                 .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
                 .select(F.xxhash64("component", F.least(block, other), F.greatest(block, other)).alias("meeting"),
-                        "node", block.alias("block"))
+                        "node", block.alias("block"), (block == other).alias("alone"))
                 .join(nodes.select("node", "vector", "copies"), "node"))
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         links = np.zeros(len(rows), np.int64)
-        block, copies = rows["block"].to_numpy(), rows["copies"].to_numpy(np.float64)
+        block, alone = rows["block"].to_numpy(), rows["alone"].to_numpy()
+        copies = rows["copies"].to_numpy(np.float64)
         for own in group_slices(rows["meeting"].to_numpy()):
             unit, side = unit_rows(rows["vector"][own]), block[own] == block[own][0]
-            for mine, others in ([(side, ~side), (~side, side)] if not side.all() else [(side, side)]):
+            for mine, others in [(side, side)] if alone[own.start] else [(side, ~side), (~side, side)]:
                 near = unit[mine] @ unit[others].T >= limit
                 if mine is others:
                     np.fill_diagonal(near, False)
