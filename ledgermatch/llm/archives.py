@@ -118,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 if out is None:
                     paths.append(f"{root}/{uuid.uuid4().hex}.whole.warc.gz")
                     out, engine, size = store.open_output_stream(paths[-1], compression=None), None, 0
-                    engine = zlib.compressobj(1, zlib.DEFLATED, _GZIP)
+                    engine = zlib.compressobj(5, zlib.DEFLATED, _GZIP)
                 record = record_bytes(row[0], row[1], row[2], None if pd.isna(row[3]) else int(row[3]))
                 out.write(engine.compress(record))
                 size += len(record)
@@ -146,7 +146,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
             with store.open_input_stream(whole, compression=None) as source, \
                     store.open_output_stream(path, compression=None) as out:
                 for record, fields in split_records(inflate(source)):
-                    engine = zlib.compressobj(4, zlib.DEFLATED, _GZIP)
+                    engine = zlib.compressobj(6, zlib.DEFLATED, _GZIP)
                     member = engine.compress(record) + engine.flush()
                     out.write(member)
                     rows.append((path, at, len(member), fields.get("warc-record-id"), fields.get("warc-type")))
