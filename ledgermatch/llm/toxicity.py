@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.wordhash import Run, segment_hashes, text_runs, words_of
+from ledgermatch.session import work_dir
 
 #: Features are numbers below this.
 SLOTS = 1 << 20
@@ -66,31 +67,33 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(total + self.bias, -50, 50)))
 
 
-def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, most_features: int = 2000,
-          steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> Model:
+def choose_features(feature: np.ndarray, toxic: np.ndarray, any_kind: np.ndarray, n_toxic: int, n_any: int,
+                    most: int) -> np.ndarray:
+    """The ``most`` features whose share among toxic texts lies furthest above that among all, in standard errors.
+
+    ``toxic`` and ``any_kind`` are the numbers of texts that have each feature.
+    """
+    share = (any_kind + 1) / (n_any + 2)
+    above = (toxic / max(1, n_toxic) - share) / np.sqrt(share * (1 - share) / max(1, n_toxic))
+    best = np.lexsort([feature, -above])[:most]
+    return np.sort(feature[best[(above[best] > 4) & (toxic[best] >= 3)]])
+
+
+def train(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300,
+          rate: float = 0.1, decay: float = 1e-4) -> Model:
     """Minimise the non-negative risk with the sigmoid loss by gradient steps (Adam).
 
-    Features are the ``most_features`` whose share among the toxic texts lies furthest above their
-    share among all, in standard errors. Without toxic or unlabelled texts every score is ``prior``.
+    Each text is the array of its chosen features. Without toxic or unlabelled texts every score is
+    ``prior``.
     """
     weights = np.zeros(SLOTS, np.float32)
     low = float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6)))
     if not len(positive) or not len(unlabelled):
         return Model(weights, low)
     n_p, n_u = len(positive), len(unlabelled)
-    in_p = np.bincount(np.concatenate(positive), minlength=SLOTS)
-    in_u = np.bincount(np.concatenate(unlabelled), minlength=SLOTS)
-    share = (in_u + 1) / (n_u + 2)
-    above = (in_p / n_p - share) / np.sqrt(share * (1 - share) / n_p)
-    above[in_p < 3] = 0
-    chosen = np.argsort(-above, kind="stable")[:most_features]
-    chosen = chosen[above[chosen] > 4]
-    place = np.full(SLOTS, -1)
-    place[chosen] = np.arange(len(chosen))
     texts = [*positive, *unlabelled]
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    column = place[np.concatenate(texts)]
-    row, column = row[column >= 0], column[column >= 0]
+    chosen, column = np.unique(np.concatenate(texts).astype(np.int64), return_inverse=True)
     toxic = np.arange(len(texts)) < n_p
     w = np.zeros(len(chosen) + 1)
     w[-1] = low
@@ -129,7 +132,7 @@ def calibrate(model: Model, toxic: np.ndarray, clean: np.ndarray) -> Model:
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_positive: int = 3000, most_unlabelled: int = 9000,
-        folds: int = 5, seed: int = 3) -> Model:
+        most_features: int = 2000, folds: int = 5, seed: int = 3) -> Model:
     """Train on bounded samples of documents outside the held-out fold, chosen by a hash of their ids.
 
     The class prior is the share of toxic rows among all labelled ones outside that fold. As many
@@ -138,19 +141,27 @@ def fit(docs: DataFrame, labels: DataFrame, most_positive: int = 3000, most_unla
     def learnt(column: str):
         return F.crc32(F.col(column).cast("string").cast("binary")) % folds != 0
 
-    known = labels.where(F.col("toxic").isNotNull() & learnt("doc_id"))
-    prior = known.agg(F.avg("toxic")).head()[0] or 0.0
+    labelled = labels.where(F.col("toxic").isNotNull() & learnt("doc_id"))
+    prior = labelled.agg(F.avg("toxic")).head()[0] or 0.0
     chance = F.xxhash64("doc_id", F.lit(seed))
     def some(rows: DataFrame, most: int, kind: str) -> DataFrame:
         return rows.orderBy(chance).limit(most).select(F.col("doc_id").alias("_id"), F.lit(kind).alias("_kind"))
 
-    wanted = (some(known.where("toxic = 1"), most_positive, "toxic")
-              .unionByName(some(known.where("toxic = 0"), most_positive, "clean"))
+    wanted = (some(labelled.where("toxic = 1"), most_positive, "toxic")
+              .unionByName(some(labelled.where("toxic = 0"), most_positive, "clean"))
               .unionByName(some(docs.where(F.col("doc_id").isNotNull() & learnt("doc_id")), most_unlabelled, "any")))
+    work_dir(docs.sparkSession)
     rows = (docs.select("doc_id", "text").join(F.broadcast(wanted), F.col("doc_id") == F.col("_id"))
-            .select("doc_id", "_kind", F.arrow_udf(_feature_sets, "array<int>")("text").alias("f"))
-            .toPandas().sort_values(["_kind", "doc_id"], kind="stable"))
-    sets = {k: [np.asarray(f, np.int64) for f in rows.loc[rows["_kind"] == k, "f"]] for k in ("toxic", "clean", "any")}
+            .select("doc_id", "_kind", F.arrow_udf(_feature_sets, "array<int>")("text").alias("f")).checkpoint())
+    sizes = {r["_kind"]: r["count"] for r in rows.groupBy("_kind").count().collect()}
+    seen = (rows.select("_kind", F.explode("f").alias("f")).groupBy("f")
+            .agg(F.count_if(F.col("_kind") == "toxic").alias("toxic"), F.count_if(F.col("_kind") == "any").alias("any"))
+            .where("toxic >= 3").toPandas())
+    chosen = choose_features(*(seen[c].to_numpy(np.int64) for c in ("f", "toxic", "any")), sizes.get("toxic", 0),
+                             sizes.get("any", 0), most_features)
+    known = F.array_intersect("f", F.lit(chosen.astype(np.int32))) if len(chosen) else F.array().cast("array<int>")
+    texts = rows.select("_kind", "doc_id", known.alias("f")).toPandas().sort_values(["_kind", "doc_id"], kind="stable")
+    sets = {k: [np.asarray(f, np.int64) for f in texts.loc[texts["_kind"] == k, "f"]] for k in ("toxic", "clean", "any")}
     model = train(sets["toxic"], sets["any"], float(prior))
     sums = {k: np.array([model.weights[f].sum() for f in v]) for k, v in sets.items()}
     return calibrate(model, sums["toxic"], sums["clean"])
