@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, digits, optionally a point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Java's shortest double text in scientific form, e.g. 1.0E7 or -2.5E-5.
 _SCIENTIFIC = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
@@ -33,7 +33,7 @@ def number_text(c: Column) -> Column:
     n_digits = F.length(digits)
     # exponent >= 0: the point moves right, padding with zeros when needed
     int_part = F.rpad(digits, F.greatest(exp + 1, n_digits), "0").substr(F.lit(1), exp + 1)
-    frac_rest = F.when(n_digits > exp + 1, digits.substr(exp + 2, F.lit(10_000)))
+    frac_rest = F.when(n_digits > exp + 1, digits.substr(exp + 2, n_digits))
     positive = F.concat(int_part, F.lit("."), F.coalesce(frac_rest, F.lit("0")))
     # exponent < 0: leading zeros after the point
     negative = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)

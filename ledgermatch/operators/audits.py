@@ -67,7 +67,8 @@ def late_bill_lines(tables: TableSet) -> DataFrame:
                              date_of().alias("ship_date"), "loaded_at")
         is_late, days = _late(F.col("ship_date"), F.col("loaded_at"))
         parts.append(dated.where(F.col("ship_date").isNotNull() & is_late)
-                          .withColumn("days_late", days.cast("int")))
+                          .withColumn("days_late", days.cast("int"))
+                          .withColumn("loaded_at", F.col("loaded_at").cast("timestamp")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -76,8 +77,8 @@ def late_ledger_rows(tables: TableSet) -> DataFrame:
     rows = normalise_ledger(tables, ("loaded_at",))
     is_late, days = _late(F.col("ship_date"), F.col("loaded_at"))
     return (rows.where(F.col("ship_date").isNotNull() & is_late)
-                .select("source_id", "seq_no", "shipment_no", "customs_week", "ship_date", "loaded_at",
-                        days.cast("int").alias("days_late")))
+                .select("source_id", "seq_no", "shipment_no", "customs_week", "ship_date",
+                        F.col("loaded_at").cast("timestamp").alias("loaded_at"), days.cast("int").alias("days_late")))
 
 
 def _present(raw: Column) -> Column:

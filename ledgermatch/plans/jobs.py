@@ -249,6 +249,13 @@ def _run_order(df: DataFrame) -> DataFrame:
                       F.col("source").asc())
 
 
+def ready_plan(spark: SparkSession, folder: str, **options) -> ReconciliationPlan:
+    """A plan of its own for one whole run; fails when a chosen source is not ready."""
+    plan = plan_of(spark, folder, fresh=True, **options)
+    rd.require_ready(readiness_rows(plan.tables))
+    return plan
+
+
 def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job: writes the freight and customs long results and returns them.
 
@@ -257,8 +264,7 @@ def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     Outputs are replaced on every run (one folder per report under the work
     folder).
     """
-    plan = plan_of(spark, folder, fresh=True)
-    rd.require_ready(readiness_rows(plan.tables))
+    plan = ready_plan(spark, folder)
     out = output_dir(spark, "run_reconciliation")
     write_table(plan.combined_long(), out, partition_by="report")
     plan.release()
@@ -268,7 +274,7 @@ def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the long results as delimited outputs 'freight' and 'customs' and returns them."""
-    plan = plan_of(spark, folder, fresh=True)
+    plan = ready_plan(spark, folder)
     paths = export_long_results(plan.freight_long(), plan.customs_long(), output_dir(spark, "export_reconciliation"))
     plan.release()
     schema = _run_schema()
@@ -284,7 +290,7 @@ def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_wide_results(spark: SparkSession, folder: str) -> DataFrame:
     """Writes both wide results as delimited text; one row per output with its row count."""
-    plan = plan_of(spark, folder, fresh=True)
+    plan = ready_plan(spark, folder)
     counts = write_wide(plan.freight_wide, plan.customs_wide, output_dir(spark, "export_wide_results"))
     plan.release()
     return counts_frame(spark, counts, ("output", "n_rows"))
@@ -292,7 +298,7 @@ def export_wide_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the difference report when some waybill differs; returns the status."""
-    plan = plan_of(spark, folder, fresh=True)
+    plan = ready_plan(spark, folder)
     status, n = write_differences(plan.difference_report(), output_dir(spark, "export_differences"))
     plan.release()
     return counts_frame(spark, [(status, n)], ("status", "n_rows"))
@@ -300,7 +306,7 @@ def export_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the whole job and returns the rows each stage produced, counted while it ran."""
-    plan = plan_of(spark, folder, fresh=True, observe=True)
+    plan = ready_plan(spark, folder, observe=True)
     out = output_dir(spark, "stage_metrics")
     write_table(plan.combined_long(), out, partition_by="report")
     counts = plan.stage_counts()
@@ -423,7 +429,8 @@ def freight_price_outlier_model(spark: SparkSession, folder: str) -> DataFrame:
     table_bills = reduce(DataFrame.unionByName, [
         nz.normalise_wb_family(tables), nz.normalise_ts(tables), nz.normalise_ddd(tables), nz.normalise_jyd(tables)])
     plan = ReconciliationPlan(tables, check_sides=False, bill_rows=table_bills)
-    freight = plan.bills_validated.where(F.col("charge_type") == "freight")
+    # prices as billed, row by row: validated rows hold sums over repeated ones
+    freight = table_bills.where(F.col("charge_type") == "freight")
     return ol.price_outliers(freight, plan.patched_shipments)
 
 

@@ -80,38 +80,46 @@ class KeyedTable:
                   .parquet(os.path.join(self.null_sets_path, f"batch_id={batch_id}")))
 
     def exists(self, spark: SparkSession) -> bool:
-        return _exists(spark, self.path)
-
-    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> int | None:
-        """Id of the newest snapshot at or before ``upto`` (listing the folder only)."""
-        if not _exists(spark, self.snapshots_path):
-            return None
+        """Whether some batch has been written whole."""
+        return bool(self._complete(spark, self.path, None))
+
+    @staticmethod
+    def _complete(spark: SparkSession, folder: str, upto: int | None) -> list[int]:
+        """Ids of the batches below ``folder``, up to ``upto``, whose write has ended (listing only)."""
+        if not _exists(spark, folder):
+            return []
         jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.snapshots_path)
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         ids = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
             if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 ids.append(int(name.split("=", 1)[1]))
-        ids = [i for i in ids if upto is None or i <= upto]
-        return max(ids) if ids else None
+        return sorted(i for i in ids if upto is None or i <= upto)
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Fold all changes up to ``batch_id`` into one snapshot that later reads start from.
 
         Reads after this touch the snapshot and the changes of later batches
-        only. Writing the snapshot again for the same batch replaces it.
+        only. Writing the snapshot again for the same batch replaces it; it is
+        built from the one before, never from the files being replaced.
         """
-        current = self.read(spark, upto=batch_id)
+        current = self.read(spark, upto=batch_id, snapshot_upto=batch_id - 1)
         current.write.mode("overwrite").parquet(os.path.join(self.snapshots_path, f"batch_id={batch_id}"))
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The current rows: latest change per key, deletions dropped, latest null set."""
-        changes = spark.read.parquet(self.path)
-        if upto is not None:
-            changes = changes.where(F.col("batch_id") <= upto)
-        snapshot = self._latest_snapshot(spark, upto)
+    def read(self, spark: SparkSession, upto: int | None = None, snapshot_upto: int | None = None) -> DataFrame:
+        """The current rows: latest change per key, deletions dropped, latest null set.
+
+        Starts from the newest snapshot (at or before ``snapshot_upto``) and reads only later
+        batches, and only those written whole: one cut short by a stop will be written again.
+        """
+        snapshots = self._complete(spark, self.snapshots_path, upto if snapshot_upto is None else snapshot_upto)
+        snapshot = snapshots[-1] if snapshots else None
+        batches = self._complete(spark, self.path, upto)
+        later = [i for i in batches if snapshot is None or i > snapshot] or batches[-1:]
+        changes = (spark.read.option("basePath", self.path)
+                        .parquet(*[os.path.join(self.path, f"batch_id={i}") for i in later]))
         if snapshot is not None:
             base = (spark.read.parquet(os.path.join(self.snapshots_path, f"batch_id={snapshot}"))
                          .withColumn("batch_id", F.lit(snapshot))
