@@ -132,6 +132,11 @@ class IdEncoder:
         ids = self.ids
         return b"".join([ids[t.id] for t in self.model.tokenize(word)])
 
+    def forget(self) -> None:
+        """Free what a task has remembered; the worker may run other jobs next."""
+        self.known.clear()
+        self.known_words.clear()
+
     def chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.known_words.__getitem__, split_words(chunk, self.words)))
 
@@ -162,6 +167,7 @@ def piece_checks(text: Column, vocabulary: str, capacity: int, end_id: int) -> C
 
         for texts in batches:
             yield pd.Series([cut(t) for t in texts])
+        encoder.forget()
 
     return pieces(text)
 

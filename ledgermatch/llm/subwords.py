@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Stretches of text without white space whose count or ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _LONG = 64
 #: Information separators: ``str.split`` takes them for white space, Unicode's White_Space doesn't.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -138,6 +138,11 @@ class MergeCounter:
                     heapq.heappush(heap, r * n + i)
         return count
 
+    def forget(self) -> None:
+        """Free what a task has remembered; the worker may run other jobs next."""
+        self.known.clear()
+        self.known_words.clear()
+
     def chunk(self, chunk: str) -> int:
         return sum(map(self.known_words.__getitem__, split_words(chunk, self.words)))
 
@@ -165,6 +170,7 @@ def token_count(text: Column, vocabulary: str) -> Column:
         counter = merge_counter(vocabulary)
         for texts in batches:
             yield pd.Series([counter.text(t) if t else 0 for t in texts], dtype="int64")
+        counter.forget()
 
     return count(text)
 

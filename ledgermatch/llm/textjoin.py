@@ -64,10 +64,10 @@ class Order:
     def first(self, grams: np.ndarray, count: int) -> np.ndarray:
         """The first ``count`` members of a sorted set."""
         if not len(self.sorted):
-            return grams[:count]
+            return grams[:count].copy()
         at = np.minimum(np.searchsorted(self.sorted, grams), len(self.sorted) - 1)
         common = self.sorted[at] == grams
-        rare = grams[~common][:count]
+        rare = grams[~common][:count].copy()  # a slice would keep the whole set in memory
         if len(rare) == count:
             return rare
         return np.concatenate([rare, grams[common][np.argsort(self.by_hash[at[common]])][:count - len(rare)]])
@@ -210,16 +210,20 @@ def _summary(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for run in text_runs(batch["text"]) for s in shingle_sets(run, words)]
-            nodes = [node_of(s) for s in sets]
-            own = {n: s[:prefix_size(len(s), percent)] for n, s in zip(nodes, sets) if len(s)}
+            nodes, sizes, own = [], [], {}
+            for run in text_runs(batch["text"]):
+                for s in shingle_sets(run, words):
+                    nodes.append(node_of(s))
+                    sizes.append(len(s))
+                    if len(s):
+                        own[nodes[-1]] = s[:prefix_size(len(s), percent)].copy()  # the rest of the set is let go
             gram, count = np.unique(np.concatenate([*own.values(), np.zeros(0, np.uint64)]), return_counts=True)
             gram, count = gram[count > 1].view(np.int64), count[count > 1]
             yield pa.RecordBatch.from_arrays(
                 [pa.concat_arrays([batch["doc_id"].cast(pa.int64()), pa.nulls(len(gram), pa.int64())]),
                  pa.array(np.concatenate([np.array(nodes, np.int64), gram])),
-                 pa.array(np.concatenate([np.array([len(s) for s in sets], np.int64), count])),
-                 pa.array(np.arange(len(sets) + len(gram)) >= len(sets))], ["doc_id", "node", "size", "gram"])
+                 pa.array(np.concatenate([np.array(sizes, np.int64), count])),
+                 pa.array(np.arange(len(nodes) + len(gram)) >= len(nodes))], ["doc_id", "node", "size", "gram"])
 
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, node long, size long, gram boolean")
 

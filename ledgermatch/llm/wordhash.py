@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once; a longer text makes a run of its own.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _SPACES = np.zeros(256, dtype=bool)
@@ -47,12 +47,16 @@ def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[Run]:
     """Runs of the texts of a string column; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    if column.type not in (pa.string(), pa.large_string()):
+        column = column.cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null("")
     n = len(column)
-    _, offsets, data = column.buffers()
     if n == 0:
         return
-    ends = np.frombuffer(offsets, dtype=np.int64)[column.offset: column.offset + n + 1]
+    _, offsets, data = column.buffers()  # read in place
+    width = np.int64 if column.type == pa.large_string() else np.int32
+    ends = np.frombuffer(offsets, dtype=width)[column.offset: column.offset + n + 1].astype(np.int64)
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < n:
