@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.mixing import mixed_documents
 from ledgermatch.llm.packing import pack_documents
 from ledgermatch.llm.rules import judge_quality
+from ledgermatch.llm.streams import small_batches
 from ledgermatch.llm.textjoin import group_similar_texts
 from ledgermatch.llm.toxicity import score_toxicity
 from ledgermatch.session import sub_dir
@@ -25,29 +26,34 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return judge_quality(docs, labels, keep=COLUMNS[1:]).where("kept").select(*COLUMNS)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are not toxic."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return score_toxicity(docs, labels, keep=COLUMNS[1:]).where("predicted = 0").select(*COLUMNS)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-equal texts, that with the smallest id."""
+    small_batches(spark)
     groups = group_similar_texts(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
     return docs.join(groups, F.col("doc_id") == F.col("_first"), "left_semi").select(*COLUMNS)
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix of sources by weight; a document stands there as often as the mix takes it."""
+    small_batches(spark)
     return mixed_documents(docs, COLUMNS)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Places of all documents in sequences of 4096 tokens."""
+    small_batches(spark)
     return pack_documents(docs)
 
 

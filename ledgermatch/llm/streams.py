@@ -6,7 +6,19 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 4000) -> None:
+    """Hand rows to Python in smaller batches from now on, unless the session sets a size of its own.
+
+    Spark's default of 10,000 rows suits short rows. Whole documents of some kilobytes fill tens of MB
+    with it, several times over in the executor and its Python workers.
+    """
+    if spark.conf.get(_BATCH) == "10000":
+        spark.conf.set(_BATCH, str(rows))
 
 
 def group_slices(keys: np.ndarray) -> Iterator[slice]:
