@@ -28,13 +28,12 @@ LEDGER_RAW = ("source_id bigint, seq_no int, customs_week string, shipment_no st
 
 
 def test_wb_row(spark):
-    raw = spark.createDataFrame([(1, 1, "2026/04/04", " WB2604024559 ", "FBA199JBH82C,FBA199JCMDW7,FBA199KNT8RY",
-                                  "GEU2", 141.0, 1899.0, "3.60/KG", "wb", "万邦", 2026)], WB_RAW)
+    # made-up row: a clearance charge with short date parts, a padded list and no weight
+    raw = spark.createDataFrame([(3, 17, "2026/6/9", "  K77-31", "S1，S2", "QX", 4.0, None, "95.5/票", "jm", "Carrier", 2026)],
+                                WB_RAW)
     row = normalise_wb_family_rows(raw).first()
-    assert row.ship_date == dt.date(2026, 4, 4)
-    assert row.waybill_no == "WB2604024559"
-    assert row.unit_price == 3.6 and row.charge_type == "freight"
-    assert (row.n_pieces, row.chargeable_weight, row.forwarder) == (141.0, 1899.0, "万邦")
+    assert (row.ship_date, row.waybill_no, row.shipment_nos) == (dt.date(2026, 6, 9), "K77-31", "S1,S2")
+    assert (row.unit_price, row.charge_type, row.n_pieces, row.chargeable_weight) == (95.5, "customs", 4.0, None)
 
 
 @pytest.mark.parametrize("price,expected", [
@@ -80,12 +79,12 @@ def test_formula_charges(spark, formula, expected):
 
 
 def test_ledger_row(spark):
-    raw = spark.createDataFrame([(9, 1, "W15002", "FBA15LMGRQ7F", "BER8", 144.0, 178.0, 7.4, "250.0", "2026/4/10",
-                                  "ledger", None, 2026)], LEDGER_RAW)
+    # made-up row: a fee that is no number and no price
+    raw = spark.createDataFrame([(5, 2, "W07001", " S9 ", "QX", 3.0, 41.5, None, "free", "2026-02-28", "ledger", None, 2026)],
+                                LEDGER_RAW)
     row = normalise_ledger_rows(raw).first()
-    assert row.customs_week == "Y2026W15002"
-    assert row.ship_date == dt.date(2026, 4, 10)
-    assert (row.n_pieces, row.chargeable_weight, row.unit_price, row.customs_fee) == (144.0, 178.0, 7.4, 250.0)
+    assert (row.customs_week, row.shipment_no, row.ship_date) == ("Y2026W07001", "S9", dt.date(2026, 2, 28))
+    assert (row.n_pieces, row.chargeable_weight, row.unit_price, row.customs_fee) == (3.0, 41.5, None, None)
 
 
 @pytest.mark.parametrize("week", [" W15", "w15002", "N/A", None])
@@ -145,19 +144,15 @@ def scores(spark, rows):
     return spark.createDataFrame(rows, "Name string, Score double, No long")
 
 
-def test_compare_example(spark):
-    a = scores(spark, [("李勇", 99.0, 1), ("张三", 81.5, 2), ("李四", 75.0, 3)])
-    b = scores(spark, [("李勇", 99.5, 2), ("张三", 81.5, 1), ("胡五", 75.0, 3)])
+def test_comparison_within_and_beyond_tolerance(spark):
+    a = scores(spark, [("dock", 2.0, 7), ("gate", 5.0, 7), ("yard", None, 7)])
+    b = scores(spark, [("dock", 2.25, 7), ("gate", 5.05, 7), ("quay", 1.0, 1)])
     c = Comparison(a, b, RULES, ("A", "B"))
-    wide = {r.Name: (r.side, r.summary) for r in c.wide().collect()}
-    assert wide == {
-        "李勇": ("both", "Score:|99.0 - 99.5| > 0.1;No:1 != 2"),
-        "张三": ("both", "No:2 != 1"),
-        "李四": ("A", "A only"),
-        "胡五": ("B", "B only"),
-    }
-    order = [(r.Name, r.source) for r in c.long().collect()]
-    assert order == [("张三", "A"), ("张三", "B"), ("李勇", "A"), ("李勇", "B"), ("李四", "A"), ("胡五", "B")]
+    assert {r.Name: (r.side, r.summary) for r in c.wide().collect()} == {
+        "dock": ("both", "Score:|2.0 - 2.25| > 0.1"), "gate": ("both", None),
+        "yard": ("A", "A only"), "quay": ("B", "B only")}
+    assert [(r.Name, r.source) for r in c.long().collect()] == [
+        ("dock", "A"), ("dock", "B"), ("gate", "A"), ("gate", "B"), ("quay", "B"), ("yard", "A")]
 
 
 def test_missing_value_on_one_side_is_no_difference(spark):
