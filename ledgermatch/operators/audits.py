@@ -202,13 +202,27 @@ def listed_elements(bills: DataFrame) -> DataFrame:
     return bills.select("waybill_no", F.explode(F.split("shipment_nos", ",")).alias("shipment_no"))
 
 
+def _unbilled(master: DataFrame, bills: DataFrame) -> DataFrame:
+    named = listed_elements(bills).select("shipment_no").distinct()
+    return master.where(F.col("shipment_no").isNotNull()).join(named, "shipment_no", "left_anti")
+
+
 def unbilled_shipments(master: DataFrame, bills: DataFrame) -> DataFrame:
     """Ledger shipments that no bill list names."""
-    named = listed_elements(bills).select("shipment_no").distinct()
-    return (master.where(F.col("shipment_no").isNotNull())
-                  .join(named, "shipment_no", "left_anti")
-                  .select("shipment_no", "customs_week", "ship_date", "warehouse_code", "n_pieces",
-                          "chargeable_weight"))
+    return _unbilled(master, bills).select("shipment_no", "customs_week", "ship_date", "warehouse_code", "n_pieces",
+                                           "chargeable_weight")
+
+
+def unbilled_shipment_value(master: DataFrame, bills: DataFrame) -> DataFrame:
+    """Freight value of the unbilled shipments per warehouse and month, for accruals.
+
+    Shipments without a price are counted but add nothing; missing warehouses
+    and months are groups of their own.
+    """
+    return (_unbilled(master, bills)
+            .groupBy("warehouse_code", F.trunc("ship_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_shipments"),
+                 sum_or_zero(F.col("unit_price") * F.col("chargeable_weight")).alias("freight_value")))
 
 
 def shipments_on_several_waybills(bills: DataFrame) -> DataFrame:
@@ -395,6 +409,16 @@ where m.shipment_no is not null
                             where shipment_nos is not null)
 """
 
+UNBILLED_SHIPMENT_VALUE_SQL = """
+select m.warehouse_code, date_trunc('month', m.ship_date)::date as month, count(*) as n_shipments,
+       coalesce(sum(m.unit_price * m.chargeable_weight), 0.0) as freight_value
+from shipment_master m
+where m.shipment_no is not null
+  and not exists (select 1 from (select unnest(string_split(shipment_nos, ',')) as named from bills_validated) b
+                  where b.named = m.shipment_no)
+group by all
+"""
+
 SHIPMENTS_ON_SEVERAL_WAYBILLS_SQL = f"""
 select e.shipment_no, count(distinct e.waybill_no) as n_waybills,
        list_sort(list_distinct(list(e.waybill_no))) as waybill_nos, any_value(k.waybill_no) as kept_waybill_no

@@ -8,38 +8,44 @@ shared work folder and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgermatch.functions.sqltext import with_ctes
 from ledgermatch.operators import analytics as an
 from ledgermatch.operators import audits as au
+from ledgermatch.operators import changes as ch
 from ledgermatch.operators import graph as gr
 from ledgermatch.operators import normalise as nz
 from ledgermatch.operators import outliers as ol
 from ledgermatch.operators.reconcile import CARRIER, FREIGHT_AUDIT_RULES, OWN, Comparison, comparison_sql
-from ledgermatch.operators.validate import validate_shipments
+from ledgermatch.operators.validate import validate_bills, validate_shipments
 from ledgermatch.plans.pipeline import (
     PIPELINE_CTES,
     RUN_COLUMNS,
     STAGES,
     ReconciliationPlan,
     canonical_bill_rows,
+    canonical_ledger_rows,
     pipeline_sql,
+    table_bill_rows,
 )
 from ledgermatch.session import sub_dir
-from ledgermatch.sinks.export import counts_frame, export_long_results, read_csv, write_table
+from ledgermatch.sinks.export import counts_frame, export_long_results, finish_run, new_run, read_csv
 from ledgermatch.sinks.export import export_differences as write_differences
 from ledgermatch.sinks.export import export_wide_results as write_wide
 from ledgermatch.sources import cells as cl
 from ledgermatch.sources import readiness as rd
-from ledgermatch.sources.manifest import require_sides
+from ledgermatch.sources.header_gaps import header_label_gaps as label_gaps
+from ledgermatch.sources.manifest import CARRIER_LAYOUTS, OWN_LAYOUTS, require_sides, workbook_layouts
 from ledgermatch.sources.manifest import source_manifest as manifest_rows
 from ledgermatch.sources.readiness import source_readiness as readiness_rows
-from ledgermatch.sources.tables import TableSet
+from ledgermatch.sources.sheets import report_unread, sheet_bill_rows, sheet_ledger_rows, with_workbook_files
+from ledgermatch.sources.tables import BILL_LINE_TABLES, TableSet
 
 
 def prepare(spark: SparkSession) -> None:
@@ -70,17 +76,16 @@ def tables_of(spark: SparkSession, folder: str) -> TableSet:
     return _TABLES[key]
 
 
-def plan_of(spark: SparkSession, folder: str, check_sides: bool = True, fresh: bool = False,
-            **kw) -> ReconciliationPlan:
-    """The reconciliation plan of ``folder``: shared within the session unless ``fresh``.
+def plan_of(spark: SparkSession, folder: str, check_sides: bool = True, **kw) -> ReconciliationPlan:
+    """The reconciliation plan of ``folder``, shared within the session.
 
-    A fresh plan (e.g. one that counts its stages) has its own persisted
-    stages and should be released after its results are written.
+    With further options (e.g. one that counts its stages) the plan has
+    persisted stages of its own, to be released after its results are written.
     """
     tables = tables_of(spark, folder)
     if check_sides:
         require_sides(tables)
-    if fresh or kw:
+    if kw:
         return ReconciliationPlan(tables, check_sides=False, **kw)
     key = _key(spark, folder)
     if key not in _PLANS:
@@ -234,86 +239,151 @@ def difference_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- whole run and outputs ---------------------------------------------------
 
-def output_dir(spark: SparkSession, job: str) -> str:
-    """Where a job writes its outputs: below the session's shared work folder."""
-    return sub_dir(spark, "ledgermatch-outputs", job)
-
-
-def _run_schema() -> T.StructType:
-    return T.StructType([T.StructField(n, T.DataType.fromDDL(t)) for n, t in RUN_COLUMNS])
+def output_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job writes its outputs when the caller names no place: one folder per job and input."""
+    return sub_dir(spark, "ledgermatch-outputs", job, hashlib.sha1(folder.encode()).hexdigest()[:16])
 
 
 def _run_order(df: DataFrame) -> DataFrame:
+    """Freight rows first, each report by its key (nulls first) and source."""
     return df.orderBy(F.when(F.col("report") == "freight", 0).otherwise(1),
                       F.col("waybill_no").asc_nulls_first(), F.col("customs_week").asc_nulls_first(),
                       F.col("source").asc())
 
 
 def ready_plan(spark: SparkSession, folder: str, **options) -> ReconciliationPlan:
-    """A plan of its own for one whole run; fails when a chosen source is not ready."""
-    plan = plan_of(spark, folder, fresh=True, **options)
+    """The plan for a whole run; fails when a side has no chosen source or a source is not ready."""
+    plan = plan_of(spark, folder, **options)
     rd.require_ready(readiness_rows(plan.tables))
     return plan
 
 
-def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def _write_run(plan: ReconciliationPlan, place: str) -> DataFrame:
+    """Write the long results of both reports as one table and return it, read back and ordered."""
+    spark, run = plan.tables.spark, new_run(place)
+    path = os.path.join(run, "results")
+    plan.combined_long().write.parquet(path, partitionBy="report")
+    finish_run(run, spark.createDataFrame([("results",)], "output string"))
+    schema = ", ".join(f"{n} {t}" for n, t in RUN_COLUMNS)
+    return _run_order(spark.read.schema(schema).parquet(path).select(*[n for n, _ in RUN_COLUMNS]))
+
+
+def run_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The whole job: writes the freight and customs long results and returns them.
 
     Fails before reading data when a side has no chosen source, and before
     the comparison when a chosen source is not ready (see ``source_readiness``).
-    Outputs are replaced on every run (one folder per report under the work
-    folder).
+    Each run writes a new folder below ``output``; see ``sinks.export``.
     """
-    plan = ready_plan(spark, folder)
-    out = output_dir(spark, "run_reconciliation")
-    write_table(plan.combined_long(), out, partition_by="report")
+    return _write_run(ready_plan(spark, folder), output or output_dir(spark, "run_reconciliation", folder))
+
+
+def workbook_folder_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The whole job with every workbook source, late deliveries included, read from its file.
+
+    Bills and ledgers of all layouts count; sources kept as tables take part
+    too. Checks and outputs are those of ``run_reconciliation``.
+    """
+    tables = with_workbook_files(tables_of(spark, folder))
+    require_sides(tables)
+    rd.require_ready(readiness_rows(tables))
+    bills = reduce(DataFrame.unionByName, [*table_bill_rows(tables), sheet_bill_rows(tables)])
+    plan = ReconciliationPlan(tables, check_sides=False, bill_rows=bills)
+    result = _write_run(plan, output or output_dir(spark, "workbook_folder_run", folder))
     plan.release()
-    written = spark.read.parquet(out)
-    return _run_order(written.select(*[n for n, _ in RUN_COLUMNS]))
+    return result
 
 
-def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def export_reconciliation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes the long results as delimited outputs 'freight' and 'customs' and returns them."""
     plan = ready_plan(spark, folder)
-    paths = export_long_results(plan.freight_long(), plan.customs_long(), output_dir(spark, "export_reconciliation"))
-    plan.release()
-    schema = _run_schema()
+    run = new_run(output or output_dir(spark, "export_reconciliation", folder))
+    results = {"freight": plan.freight_long(), "customs": plan.customs_long()}
+    paths = export_long_results(results["freight"], results["customs"], run)
+    finish_run(run, spark.createDataFrame([(name,) for name in paths], "output string"))
     parts = []
     for report, path in paths.items():
-        source = plan.freight_long() if report == "freight" else plan.customs_long()
-        back = read_csv(spark, path, source.schema)
-        parts.append(back.select(*[(F.lit(report) if n == "report" else
-                                    (F.col(n) if n in back.columns else F.lit(None))).cast(f.dataType).alias(n)
-                                   for n, f in zip(schema.names, schema.fields)]))
+        back = read_csv(spark, path, results[report].schema).withColumn("report", F.lit(report))
+        parts.append(back.select(*[(F.col(n) if n in back.columns else F.lit(None)).cast(t).alias(n)
+                                   for n, t in RUN_COLUMNS]))
     return _run_order(parts[0].unionByName(parts[1]))
 
 
-def export_wide_results(spark: SparkSession, folder: str) -> DataFrame:
+def export_wide_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes both wide results as delimited text; one row per output with its row count."""
     plan = ready_plan(spark, folder)
-    counts = write_wide(plan.freight_wide, plan.customs_wide, output_dir(spark, "export_wide_results"))
-    plan.release()
-    return counts_frame(spark, counts, ("output", "n_rows"))
+    run = new_run(output or output_dir(spark, "export_wide_results", folder))
+    counts = write_wide(plan.freight_wide, plan.customs_wide, run)
+    return finish_run(run, counts_frame(spark, counts, ("output", "n_rows")))
 
 
-def export_differences(spark: SparkSession, folder: str) -> DataFrame:
+def export_differences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes the difference report when some waybill differs; returns the status."""
     plan = ready_plan(spark, folder)
-    status, n = write_differences(plan.difference_report(), output_dir(spark, "export_differences"))
-    plan.release()
-    return counts_frame(spark, [(status, n)], ("status", "n_rows"))
+    run = new_run(output or output_dir(spark, "export_differences", folder))
+    status = write_differences(plan.difference_report(), run)
+    return finish_run(run, counts_frame(spark, [status], ("status", "n_rows")))
 
 
-def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stage_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Runs the whole job and returns the rows each stage produced, counted while it ran."""
     plan = ready_plan(spark, folder, observe=True)
-    out = output_dir(spark, "stage_metrics")
-    write_table(plan.combined_long(), out, partition_by="report")
+    _write_run(plan, output or output_dir(spark, "stage_metrics", folder))
     counts = plan.stage_counts()
     plan.release()
     return counts_frame(spark, [(s, counts[s]) for s in STAGES], ("stage", "n_rows"))
 
 
+# -- workbook files ------------------------------------------------------------
+
+def workbook_bill_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical bill rows of every carrier layout read from workbook files; logs sources without rows."""
+    tables = with_workbook_files(tables_of(spark, folder))
+    report_unread(readiness_rows(tables), CARRIER_LAYOUTS)
+    return sheet_bill_rows(tables)
+
+
+def workbook_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical shipment rows of the own ledgers read from workbook files; logs sources without rows."""
+    tables = with_workbook_files(tables_of(spark, folder))
+    report_unread(readiness_rows(tables), OWN_LAYOUTS)
+    return sheet_ledger_rows(tables)
+
+
+def header_label_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels missing from the closest row of each workbook sheet without header row."""
+    return label_gaps(with_workbook_files(tables_of(spark, folder)))
+
+
+# -- changes between two states ------------------------------------------------
+
+CLOSE = "2026-07-01 00:00:00"
+
+
+def month_close_changes(spark: SparkSession, folder: str, close: str = CLOSE) -> DataFrame:
+    """Waybills whose freight comparison changed through rows that arrived at or after ``close`` (UTC)."""
+    after = plan_of(spark, folder)
+    cut = F.lit(close).cast("timestamp_ntz")
+    tables = after.tables
+    for name in sorted(set(BILL_LINE_TABLES.values())):
+        tables = tables.with_table(name, tables.table(name).where(F.col("loaded_at") < cut))
+    late_workbooks = tables.bill_sources.where((F.col("file_format") == "xlsx") & (F.col("registered_at") >= cut))
+    bills = canonical_bill_rows(tables).join(late_workbooks.select("source_id"), "source_id", "left_anti")
+    ledger = canonical_ledger_rows(tables).join(late_workbooks.select("source_id"), "source_id", "left_anti")
+    before = ReconciliationPlan(tables, check_sides=False, bill_rows=bills, ledger_rows=ledger, persist_shared=False)
+    return ch.comparison_changes(before.freight_wide, after.freight_wide)
+
+
+def left_out_bill_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges of carrier bills left out of the run, compared with the chosen bills."""
+    plan = plan_of(spark, folder, check_sides=False)
+    left_out = plan.tables.bill_sources.where(~F.col("chosen") & (F.col("side") == "carrier"))
+    tables = plan.tables.with_table("bill_sources", left_out.withColumn("chosen", F.lit(True)))
+    others = tuple(workbook_layouts(tables) & set(CARRIER_LAYOUTS))
+    old = table_bill_rows(tables) + ([sheet_bill_rows(tables, others)] if others else [])
+    return ch.left_out_bill_changes(validate_bills(reduce(DataFrame.unionByName, old)), plan.bills_validated)
+
+
 # -- audits --------------------------------------------------------------------
 
 def late_bill_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +427,11 @@ def unbilled_shipments(spark: SparkSession, folder: str) -> DataFrame:
     return au.unbilled_shipments(au.shipment_master(plan.tables), plan.bills_validated)
 
 
+def unbilled_shipment_value(spark: SparkSession, folder: str) -> DataFrame:
+    plan = plan_of(spark, folder, check_sides=False)
+    return au.unbilled_shipment_value(au.shipment_master(plan.tables), plan.bills_validated)
+
+
 def shipments_on_several_waybills(spark: SparkSession, folder: str) -> DataFrame:
     return au.shipments_on_several_waybills(plan_of(spark, folder, check_sides=False).bills_validated)
 
@@ -482,6 +557,27 @@ SHIPMENT_MASTER_SQL = pipeline_sql(au.SHIPMENT_MASTER_SQL)
 SHIPMENTS_IN_SEVERAL_LEDGERS_SQL = pipeline_sql(au.SHIPMENTS_IN_SEVERAL_LEDGERS_SQL)
 UNBILLED_SHIPMENTS_SQL = with_ctes(PIPELINE_CTES + [("shipment_master", au.SHIPMENT_MASTER_SQL)],
                                    au.UNBILLED_SHIPMENTS_SQL)
+UNBILLED_SHIPMENT_VALUE_SQL = with_ctes(PIPELINE_CTES + [("shipment_master", au.SHIPMENT_MASTER_SQL)],
+                                        au.UNBILLED_SHIPMENT_VALUE_SQL)
+
+
+def _stage_over(stage: str, shadows: list[tuple[str, str]]) -> str:
+    """A stage of the plan over input tables replaced by the given statements."""
+    return with_ctes(shadows + PIPELINE_CTES, f"select * from {stage}")
+
+
+_BEFORE_CLOSE = [(t, f"select * from main.{t} where loaded_at < timestamp '{CLOSE}'")
+                 for t in sorted(set(BILL_LINE_TABLES.values()))] + [
+    ("bill_sources", "select * from main.bill_sources "
+                     f"where file_format <> 'xlsx' or registered_at < timestamp '{CLOSE}'")]
+MONTH_CLOSE_CHANGES_SQL = with_ctes(
+    [("before_close", _stage_over("freight_carrier_wide", _BEFORE_CLOSE)),
+     ("after_close", pipeline_sql("select * from freight_carrier_wide"))], ch.COMPARISON_CHANGES_SQL)
+LEFT_OUT_BILL_CHANGES_SQL = with_ctes(
+    [("old_bills", _stage_over("bills_validated", [
+        ("bill_sources", "select * replace (true as chosen) from main.bill_sources "
+                         "where not chosen and side = 'carrier'")])),
+     ("new_bills", pipeline_sql("select * from bills_validated"))], ch.LEFT_OUT_BILL_CHANGES_SQL)
 SHIPMENTS_ON_SEVERAL_WAYBILLS_SQL = pipeline_sql(au.SHIPMENTS_ON_SEVERAL_WAYBILLS_SQL)
 BILLS_WITHOUT_CUSTOMS_WEEK_SQL = pipeline_sql(au.BILLS_WITHOUT_CUSTOMS_WEEK_SQL)
 WAYBILL_PRICE_CONFLICTS_SQL = pipeline_sql(au.WAYBILL_PRICE_CONFLICTS_SQL)

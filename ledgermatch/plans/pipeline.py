@@ -79,12 +79,15 @@ from ledgermatch.sources.cells import CELLS_CTES, cells_to_bill_lines
 from ledgermatch.sources.manifest import (
     CARRIER_LAYOUTS,
     LAYOUT_FIELDS_SQL,
+    OWN_LAYOUTS,
     SOURCE_MANIFEST_SQL,
     WB_FAMILY,
     attach_sources,
     chosen_layouts,
     require_sides,
+    workbook_layouts,
 )
+from ledgermatch.sources.sheets import sheet_bill_rows, sheet_ledger_rows
 from ledgermatch.sources.tables import TableSet
 
 # Columns of the combined long result (freight rows, then customs rows).
@@ -106,6 +109,11 @@ def workbook_bill_rows(tables: TableSet, with_layout: bool = False) -> DataFrame
     return normalise_wb_family_rows(raw, ("layout",) if with_layout else ())
 
 
+def table_bill_rows(tables: TableSet) -> list[DataFrame]:
+    """Canonical bill rows, with their layout, of the chosen carrier sources kept in the line tables."""
+    return [normalise(tables, True) for normalise in (normalise_wb_family, normalise_ts, normalise_ddd, normalise_jyd)]
+
+
 def canonical_bill_rows(tables: TableSet) -> DataFrame:
     """Every chosen carrier source, from tables and workbooks, as canonical bill rows.
 
@@ -113,11 +121,19 @@ def canonical_bill_rows(tables: TableSet) -> DataFrame:
     """
     if not chosen_layouts(tables) & set(CARRIER_LAYOUTS):
         raise MissingSourceError("no chosen carrier bill source")
-    parts = [normalise_wb_family(tables, True), workbook_bill_rows(tables, True), normalise_ts(tables, True),
-             normalise_ddd(tables, True), normalise_jyd(tables, True)]
+    parts = [*table_bill_rows(tables), workbook_bill_rows(tables, True)]
+    others = workbook_layouts(tables) & set(CARRIER_LAYOUTS) - set(WB_FAMILY)
+    if others:
+        parts.append(sheet_bill_rows(tables, tuple(others)))
     return reduce(DataFrame.unionByName, parts)
 
 
+def canonical_ledger_rows(tables: TableSet) -> DataFrame:
+    """Every chosen own ledger, from tables and workbooks, as canonical shipment rows."""
+    rows = normalise_ledger(tables)
+    return rows.unionByName(sheet_ledger_rows(tables)) if workbook_layouts(tables) & set(OWN_LAYOUTS) else rows
+
+
 class ReconciliationPlan:
     """All stages of one reconciliation, built lazily from a table set."""
 
@@ -169,7 +185,7 @@ class ReconciliationPlan:
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
-        rows = self._given_ledger_rows if self._given_ledger_rows is not None else normalise_ledger(self.tables)
+        rows = self._given_ledger_rows if self._given_ledger_rows is not None else canonical_ledger_rows(self.tables)
         return self._stage("ledger_rows", rows)
 
     @cached_property
@@ -257,21 +273,14 @@ class ReconciliationPlan:
         return difference_report(self.freight_long(sort=False), self.customs_long(sort=False))
 
     def combined_long(self) -> DataFrame:
-        """Freight long rows (report 'freight') then customs long rows (report 'customs').
-
-        One global sort orders both reports: freight first, each by its key
-        (nulls first) and source.
-        """
+        """Freight long rows (report 'freight') and customs long rows (report 'customs'), in no order."""
         def shaped(df: DataFrame, report: str) -> DataFrame:
             cols = [F.lit(report).alias("report") if n == "report" else
                     (F.col(n) if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in RUN_COLUMNS]
             return df.select(*cols)
 
-        both = shaped(self.freight_long(sort=False), "freight").unionByName(
+        return shaped(self.freight_long(sort=False), "freight").unionByName(
             shaped(self.customs_long(sort=False), "customs"))
-        return both.orderBy(F.when(F.col("report") == "freight", 0).otherwise(1),
-                            F.col("waybill_no").asc_nulls_first(), F.col("customs_week").asc_nulls_first(),
-                            F.col("source").asc())
 
 
 # The whole plan as SQL statements (DuckDB dialect), each stage a named

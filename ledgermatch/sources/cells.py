@@ -14,6 +14,8 @@ threshold.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,16 +66,16 @@ def convert_cells(cells: DataFrame) -> DataFrame:
                         truth.alias("bool_value"))
 
 
-def control_table(tables: TableSet, name: str, df: DataFrame) -> DataFrame:
-    """Materialise a small per-source control table and cut its lineage.
+def control_table(tables: TableSet, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write a stage read by several later plans once and cut its lineage.
 
-    The table is written once to the session's shared work folder (one job)
-    and read back, so later plans read a few rows instead of repeating the
-    cell scans that produced it, and a lost executor loses nothing.
+    The table goes to the session's shared work folder (one job) and is read
+    back, so later plans do not repeat the cell scans that produced it, and a
+    lost executor loses nothing.
     """
-    path = sub_dir(df.sparkSession, "ledgermatch-control", tables.run_id, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = sub_dir(df.sparkSession, "ledgermatch-control", tables.run_id, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def xlsx_labels(tables: TableSet) -> DataFrame:

@@ -128,6 +128,13 @@ def chosen_layouts(tables: TableSet) -> set[str]:
         r["layout"] for r in chosen_sources(tables).select("layout").distinct().collect()})
 
 
+def workbook_layouts(tables: TableSet) -> set[str]:
+    """Layouts that some chosen workbook source has (a few values, read once per table set)."""
+    return tables.derived("workbook_layouts", lambda: {
+        r["layout"] for r in chosen_sources(tables).where(F.col("file_format") == "xlsx")
+        .select("layout").distinct().collect()})
+
+
 def require_sides(tables: TableSet) -> None:
     """Fail before any data is read if a side has no chosen source.
 

@@ -8,14 +8,14 @@ from compare import spark_rows
 from conftest import data_folder
 from ledgermatch.errors import MissingSourceError
 from ledgermatch.plans import jobs
-from ledgermatch.sinks.export import read_csv
+from ledgermatch.sinks.export import latest_run, read_csv
 from ledgermatch.sources.tables import TableSet
 
 
 def test_wide_outputs_read_back_exactly(spark):
     folder = data_folder("odd")
     counts = {r.output: r.n_rows for r in jobs.export_wide_results(spark, folder).collect()}
-    out = jobs.output_dir(spark, "export_wide_results")
+    out = latest_run(spark, jobs.output_dir(spark, "export_wide_results", folder))
     plan = jobs.plan_of(spark, folder)
     for name, wide in (("freight_wide", plan.freight_wide), ("customs_wide", plan.customs_wide)):
         back = read_csv(spark, os.path.join(out, name), wide.schema)

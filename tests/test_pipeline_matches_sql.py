@@ -71,6 +71,9 @@ REPORT_CASES = [
     ("shipment_master", "SHIPMENT_MASTER_SQL", False),
     ("shipments_in_several_ledgers", "SHIPMENTS_IN_SEVERAL_LEDGERS_SQL", False),
     ("unbilled_shipments", "UNBILLED_SHIPMENTS_SQL", False),
+    ("unbilled_shipment_value", "UNBILLED_SHIPMENT_VALUE_SQL", False),
+    ("month_close_changes", "MONTH_CLOSE_CHANGES_SQL", False),
+    ("left_out_bill_changes", "LEFT_OUT_BILL_CHANGES_SQL", False),
     ("shipments_on_several_waybills", "SHIPMENTS_ON_SEVERAL_WAYBILLS_SQL", False),
     ("bills_without_customs_week", "BILLS_WITHOUT_CUSTOMS_WEEK_SQL", False),
     ("waybill_price_conflicts", "WAYBILL_PRICE_CONFLICTS_SQL", False),
