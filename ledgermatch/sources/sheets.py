@@ -116,23 +116,34 @@ def _pivot_regions(tables: TableSet) -> DataFrame:
         .withColumn("seq_no", F.col("_seq").try_cast("int")).drop("_seq"))
 
 
-def _normalised(tables: TableSet, layouts, normalise, columns: dict[str, str], carry: tuple[str, ...]) -> DataFrame:
-    raw = sheet_rows(tables).where(F.col("layout").isin(*layouts)).drop("layout")
-    lines = attach_sources(raw.withColumns({name: F.col(field) for name, field in columns.items()}), tables, layouts)
+def _normalised(raw: DataFrame, tables: TableSet, layouts, normalise, columns: dict[str, str],
+                carry: tuple[str, ...]) -> DataFrame:
+    own = raw.where(F.col("layout").isin(*layouts)).drop("layout")
+    lines = attach_sources(own.withColumns({name: F.col(field) for name, field in columns.items()}), tables, layouts)
     rows = normalise(lines, (*carry, "cell_date"))
     return rows.withColumn("ship_date", F.coalesce("cell_date", "ship_date")).drop("cell_date")
 
 
-def sheet_bill_rows(tables: TableSet, layouts: tuple[str, ...] = CARRIER_LAYOUTS) -> DataFrame:
-    """Canonical bill rows, with their layout, of the chosen workbook sources of ``layouts``."""
+def bill_rows_of(raw: DataFrame, tables: TableSet, layouts: tuple[str, ...] = CARRIER_LAYOUTS) -> DataFrame:
+    """Canonical bill rows, with their layout, of raw rows shaped like those of ``sheet_rows``."""
     return reduce(DataFrame.unionByName, [
-        _normalised(tables, group, normalise, columns, ("layout",))
+        _normalised(raw, tables, group, normalise, columns, ("layout",))
         for group, normalise, columns in BILL_NORMALISERS if set(group) & set(layouts)])
 
 
+def ledger_rows_of(raw: DataFrame, tables: TableSet) -> DataFrame:
+    """Canonical shipment rows of raw rows shaped like those of ``sheet_rows``."""
+    return _normalised(raw, tables, ("ledger",), normalise_ledger_rows, LEDGER_COLUMNS, ())
+
+
+def sheet_bill_rows(tables: TableSet, layouts: tuple[str, ...] = CARRIER_LAYOUTS) -> DataFrame:
+    """Canonical bill rows, with their layout, of the chosen workbook sources of ``layouts``."""
+    return bill_rows_of(sheet_rows(tables), tables, layouts)
+
+
 def sheet_ledger_rows(tables: TableSet) -> DataFrame:
     """Canonical shipment rows of the chosen own ledgers kept as workbooks."""
-    return _normalised(tables, ("ledger",), normalise_ledger_rows, LEDGER_COLUMNS, ())
+    return ledger_rows_of(sheet_rows(tables), tables)
 
 
 def report_unread(readiness: DataFrame, side_layouts: tuple[str, ...]) -> None:

@@ -1,4 +1,4 @@
-"""Workbook sources of every layout supply rows. All sheets and manifest rows here are made up for the test."""
+"""Workbooks and delimited text of every layout supply rows. All sheets and manifest rows here are made up for the test."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from ledgermatch.plans.pipeline import canonical_bill_rows, canonical_ledger_rows
+from ledgermatch.sources.deliveries import import_deliveries
 from ledgermatch.sources.header_gaps import header_label_gaps
 from ledgermatch.sources.sheets import sheet_bill_rows, with_workbook_files
 from ledgermatch.sources.tables import RAW_SCHEMAS, TableSet
@@ -21,7 +22,6 @@ LABELS = {
     "ledger": ["seq_no", "customs_week", "shipment_no", "warehouse_code", "n_pieces", "chargeable_weight",
                "unit_price", "customs_fee", "ship_date"],
 }
-DAY = 46100  # serial number of 2026-03-19
 # Data rows: texts are text cells, ints and floats numbers, dates date cells, None no cell.
 ROWS = {
     "ts": [[1, "2026-3-2", " A1，A2 ", 123.0, "W1", "7", 8.5, 3.5, "KG"],
@@ -103,3 +103,15 @@ def test_closest_row_and_missing_labels(spark, tables):
     assert {r.field for r in lost} == set(LABELS["ts"]) and {r.closest_row for r in lost} == {None}
     assert {r.label for r in lost if r.field == "unit_price"} == {"price"} and lost[0].other_texts is None
     assert {r.source_id for r in gaps} == {0, 1}
+
+
+def test_delivered_text_by_label(spark, tables, scratch):
+    # made-up deliveries: columns in another order with one more, then a repeated and a missing label
+    head = "more,unit,price,chargeable_weight,n_pieces,warehouse_code,waybill_no,shipment_nos,ship_date,seq_no"
+    place = scratch / "deliveries"
+    for source, text in {0: f'{head}\nx,KG,3.5,8.5,7,"a,""b""\nc", T1 ,"","2026-3-2",1\n',
+                         1: "seq_no,seq_no,waybill_no\n1,1,D1\n"}.items():
+        (place / f"source_id={source}").mkdir(parents=True)
+        (place / f"source_id={source}" / "bill.csv").write_text(text)
+    assert [tuple(r) for r in import_deliveries(tables, str(place)).collect()] == [
+        ("carrier", 0, 1, dt.date(2026, 3, 2), "T1", "", None, None, 'a,"b"\nc', 7.0, 8.5, 3.5, None, "freight")]
