@@ -65,8 +65,8 @@ def import_deliveries(tables: TableSet, place: str, width: int = 64) -> DataFram
                       *[text(f).try_cast("double").alias(f) for f in NUMBER_FIELDS + MIXED_FIELDS],
                       *[text(f).alias(f"{f}_text") for f in MIXED_FIELDS],
                       F.lit(None).cast("date").alias("cell_date"))
-    bills = bill_rows_of(raw, tables).drop("layout", "forwarder").withColumn("side", F.lit("carrier"))
+    bills = bill_rows_of(raw, tables).drop("layout").withColumn("side", F.lit("carrier"))
     ledger = ledger_rows_of(raw, tables).withColumn("side", F.lit("own"))
     return bills.unionByName(ledger, allowMissingColumns=True).select(
         "side", "source_id", "seq_no", "ship_date", "waybill_no", "shipment_nos", "shipment_no", "customs_week",
-        "warehouse_code", "n_pieces", "chargeable_weight", "unit_price", "customs_fee", "charge_type")
+        "warehouse_code", "forwarder", "n_pieces", "chargeable_weight", "unit_price", "customs_fee", "charge_type")

@@ -114,4 +114,5 @@ def test_delivered_text_by_label(spark, tables, scratch):
         (place / f"source_id={source}").mkdir(parents=True)
         (place / f"source_id={source}" / "bill.csv").write_text(text)
     assert [tuple(r) for r in import_deliveries(tables, str(place)).collect()] == [
-        ("carrier", 0, 1, dt.date(2026, 3, 2), "T1", "", None, None, 'a,"b"\nc', 7.0, 8.5, 3.5, None, "freight")]
+        ("carrier", 0, 1, dt.date(2026, 3, 2), "T1", "", None, None, 'a,"b"\nc', "f-ts", 7.0, 8.5, 3.5, None,
+         "freight")]
