@@ -1,12 +1,14 @@
-"""Near-duplicate embeddings, found by sorted projection passes.
+"""Near-duplicate embeddings: all pairs of a label, or sorted projection passes where a label is too large for that.
 
-In each pass every vector gets a code: the signs of its projections on random
-directions, one after the other. Similar vectors share most signs, so after
-sorting by code they stand close together; each vector is compared with the
-next ``WINDOW`` ones of its label, and pairs that are similar enough are joined.
-Other directions in other passes bring together what one pass parts. The number
-of passes follows from the size of the largest label, so that a pair just at the
-limit is missed about equally rarely at every size.
+Comparing all pairs takes a copy of each vector for every ``BLOCK`` vectors of
+its label. Where passes take fewer copies, they are used instead. In each pass
+every vector gets a code: the signs of its projections on random directions, one
+after the other. Similar vectors share most signs, so after sorting by code they
+stand close together; each vector is compared with the next ``WINDOW`` ones of
+its label, and pairs that are similar enough are joined. Other directions in
+other passes bring together what one pass parts. The number of passes follows
+from how closely a label's vectors lie around some of them, measured over the
+whole label: the more neighbours, the more of them stand between a pair.
 
 Equal vectors are one *node* and meet only once. Within each component found,
 the links are then counted exactly, in blocks of bounded size.
@@ -28,13 +30,15 @@ from ledgermatch.session import work_dir
 WINDOW = 32
 #: Chance to miss a lone pair just at the similarity limit, at most, by which passes are counted.
 MISSED = 1e-4
-#: Nodes of a component whose links one task counts.
+#: Nodes of a component or label that are compared with as many others at once.
 BLOCK = 2000
-_SIGNS = 63
+#: Vectors around which the density of large labels is measured, and how many of a label speak for it alone.
+PROBES, OWN_PROBES = 500, 20
+_SIGNS, _ANGLES = 63, 256
 
 
 def passes_for(vectors: int, limit: float) -> int:
-    """Passes after which a pair with cosine ``limit`` among so many vectors has met but for MISSED."""
+    """The fewest passes that so many vectors need at cosine ``limit``: those for vectors in all directions evenly."""
     same_sign = 1 - math.acos(limit) / math.pi
     meets = same_sign ** max(1.0, math.log2(max(2, vectors) / WINDOW))
     return max(2, math.ceil(math.log(MISSED) / math.log1p(-min(meets, 0.99))))
@@ -67,20 +71,108 @@ def join_pairs(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return label
 
 
+def meeting_chance(around: np.ndarray, limit: float) -> np.ndarray:
+    """Chance that a vector meets another at cosine ``limit`` in a pass, for each row of ``around``.
+
+    A row counts the vectors of the label by their angle to one of them, in equal steps up to a half turn.
+    """
+    signs = np.arange(_SIGNS + 1)
+    alike = around @ (1 - np.arange(_ANGLES) / _ANGLES)[:, None] ** signs  # vectors that share the first signs
+    return ((1 - math.acos(limit) / math.pi) ** signs * np.minimum(1, WINDOW / np.maximum(alike, 1))).max(1)
+
+
+def passes_after(chance: np.ndarray, links: np.ndarray, most: int) -> int:
+    """Passes after which vectors with so many links have met one but for MISSED; ``most`` if it takes more."""
+    low, high = 2, max(2, most)
+    while low < high:
+        middle = (low + high) // 2
+        if np.mean((1 - chance) ** (middle * np.maximum(1, links))) <= MISSED:
+            high = middle
+        else:
+            low = middle + 1
+    return low
+
+
+def _measured_passes(nodes: DataFrame, sizes: dict[int, int], limit: float, seed: int) -> dict[int, int]:
+    """Passes for each list of ``sizes``, from the angles between some of their vectors and all others."""
+    drawn = nodes.orderBy(F.xxhash64("node", F.lit(seed)), "node").select("kind", "vector").limit(PROBES).toPandas()
+    probes = {kind: unit_rows(own) for kind, own in drawn.groupby("kind")["vector"]}
+
+    def tally(batches):
+        around = {kind: np.zeros((len(own), _ANGLES + 1), np.int64) for kind, own in probes.items()}
+        for batch in batches:
+            for kind, own in batch.groupby("kind")["vector"]:
+                if kind in probes:
+                    cosine = unit_rows(own) @ probes[kind].T
+                    step = np.minimum(np.arccos(np.clip(cosine, -1, 1)) * (_ANGLES / np.pi), _ANGLES - 1).astype(int)
+                    place = step + np.arange(len(probes[kind])) * (_ANGLES + 1)
+                    around[kind] += np.bincount(place.ravel(), minlength=around[kind].size).reshape(around[kind].shape)
+                    around[kind][:, _ANGLES] += (cosine >= limit).sum(0)
+        for kind, counts in around.items():
+            probe, step = np.nonzero(counts)
+            yield pd.DataFrame({"kind": kind, "probe": probe, "step": step, "n": counts[probe, step]})
+
+    found = (nodes.select("kind", "vector").mapInPandas(tally, "kind long, probe int, step int, n long")
+             .groupBy("kind", "probe", "step").agg(F.sum("n").alias("n")).toPandas())
+    measured = {}
+    for kind, own in found.groupby("kind"):
+        around = np.zeros((len(probes[kind]), _ANGLES + 1))
+        around[own["probe"], own["step"]] = own["n"]
+        measured[kind] = meeting_chance(around[:, :_ANGLES], limit), around[:, _ANGLES] - 1
+    every = tuple(np.concatenate(x) for x in zip(*measured.values()))
+    return {kind: max(passes_for(size, limit), passes_after(
+                *(measured[kind] if len(probes.get(kind, ())) >= OWN_PROBES else every), size // BLOCK + 1))
+            for kind, size in sizes.items()}
+
+
 def _links(nodes: DataFrame, limit: float, seed: int) -> DataFrame:
-    """Links (a, b) that join nodes which some pass finds similar."""
-    largest = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).head()[0] or 0
-    passes = passes_for(largest, limit)
+    """Links (a, b) that join similar nodes."""
+    nodes = nodes.withColumn("kind", F.xxhash64("label", F.size("vector")))
+    sizes = nodes.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2 * BLOCK)
+    large = {r["kind"]: r["n"] for r in sizes.toLocalIterator() if r["n"] > BLOCK * passes_for(r["n"], limit)}
+    if not large:
+        return _compared_links(nodes, limit)
+
+    def listed(passes: dict[int, int]) -> DataFrame:
+        return F.broadcast(nodes.sparkSession.createDataFrame(list(passes.items()), "kind long, passes int"))
+
+    passes = _measured_passes(nodes.join(listed(large), "kind", "left_semi"), large, limit, seed)
+    passes = {kind: n for kind, n in passes.items() if large[kind] > BLOCK * n}
+    return (_compared_links(nodes.join(listed(passes), "kind", "left_anti"), limit)
+            .unionByName(_passed_links(nodes.join(listed(passes), "kind"), limit, seed)))
+
+
+def _compared_links(nodes: DataFrame, limit: float) -> DataFrame:
+    """Links (a, b) that join similar nodes of each kind, from all pairs."""
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        found, node = [np.zeros((0, 2), np.int64)], rows["node"].to_numpy()
+        block = rows["block"].to_numpy()
+        for own in group_slices(rows["meeting"].to_numpy()):
+            unit, side = unit_rows(rows["vector"][own]), block[own] == block[own][0]
+            mine, others = np.flatnonzero(side), np.flatnonzero(side if rows["alone"].iat[own.start] else ~side)
+            a, b = np.nonzero(unit[mine] @ unit[others].T >= limit)
+            root = join_pairs(len(unit), mine[a], others[b])
+            moved = np.flatnonzero(root != np.arange(len(root)))
+            found.append(np.column_stack([node[own][moved], node[own][root[moved]]]))
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    # several blocks also for small labels, so that tasks share the work on one
+    return map_groups(_meetings(nodes, nodes.select("node", F.col("kind").alias("component")), 4), "meeting", join,
+                      "a long, b long")
+
+
+def _passed_links(nodes: DataFrame, limit: float, seed: int) -> DataFrame:
+    """Links (a, b) that join nodes which some of their ``passes`` finds similar."""
 
     @F.pandas_udf("array<long>")
-    def all_codes(vectors: pd.Series) -> pd.Series:
-        out = np.empty((len(vectors), passes), np.int64)
-        sizes = vectors.map(len).to_numpy()
-        for size in np.unique(sizes):
-            own = sizes == size
-            rows = unit_rows(vectors[own])
-            out[own] = np.column_stack([codes(rows, k, seed) for k in range(passes)])
-        return pd.Series(list(out))
+    def all_codes(vectors: pd.Series, passes: pd.Series) -> pd.Series:
+        out = pd.Series(index=vectors.index, dtype=object)
+        for (_, number), own in vectors.groupby([vectors.map(len), passes]):
+            rows = unit_rows(own)
+            found = np.column_stack([codes(rows, k, seed) for k in range(number)])
+            out[own.index] = pd.Series(list(found), index=own.index)
+        return out
 
     def scan(batches):
         held = None
@@ -100,22 +192,26 @@ def _links(nodes: DataFrame, limit: float, seed: int) -> DataFrame:
             yield pd.DataFrame(np.concatenate(found or [np.zeros((0, 2), np.int64)]), columns=["a", "b"])
 
     # a pair that a partition's border parts meets in another pass
-    return (nodes.select("node", "label", "vector", F.posexplode(all_codes("vector")).alias("pass", "code"))
-            .withColumn("list", F.xxhash64("label", F.size("vector"), "pass"))
+    return (nodes.select("node", "kind", "vector", F.posexplode(all_codes("vector", "passes")).alias("pass", "code"))
+            .withColumn("list", F.xxhash64("kind", "pass"))
             .repartitionByRange("list", "code", "node").sortWithinPartitions("list", "code", "node")
             .select("list", "node", "vector").mapInPandas(scan, "a long, b long"))
 
 
-def _count_links(nodes: DataFrame, components: DataFrame, limit: float) -> DataFrame:
-    """(node, links): for every node of a component, the vectors of other nodes that are similar."""
-    blocks = components.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
+def _meetings(nodes: DataFrame, components: DataFrame, least: int = 1) -> DataFrame:
+    """The nodes of every two blocks of a component, and of each block alone, under one ``meeting``."""
+    number = F.greatest(F.lit(least), F.ceil(F.count(F.lit(1)) / BLOCK))
+    blocks = components.groupBy("component").agg(number.cast("int").alias("_blocks"))
     block, other = F.pmod("node", F.col("_blocks")).cast("int"), F.col("_other")
-    meetings = (components.join(blocks, "component")
-                .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-                .select(F.xxhash64("component", F.least(block, other), F.greatest(block, other)).alias("meeting"),
-                        "node", block.alias("block"), (block == other).alias("alone"))
-                .join(nodes.select("node", "vector", "copies"), "node"))
+    return (components.join(blocks, "component")
+            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+            .select(F.xxhash64("component", F.least(block, other), F.greatest(block, other)).alias("meeting"),
+                    "node", block.alias("block"), (block == other).alias("alone"))
+            .join(nodes.select("node", "vector", "copies"), "node"))
 
+
+def _count_links(nodes: DataFrame, components: DataFrame, limit: float) -> DataFrame:
+    """(node, links): for every node of a component, the vectors of other nodes that are similar."""
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         links = np.zeros(len(rows), np.int64)
         block, alone = rows["block"].to_numpy(), rows["alone"].to_numpy()
@@ -129,7 +225,7 @@ def _count_links(nodes: DataFrame, components: DataFrame, limit: float) -> DataF
                 links[np.flatnonzero(mine) + own.start] = near @ copies[own][others]
         return pd.DataFrame({"node": rows["node"], "links": links})
 
-    return (map_groups(meetings, "meeting", count, "node long, links long")
+    return (map_groups(_meetings(nodes, components), "meeting", count, "node long, links long")
             .groupBy("node").agg(F.sum("links").alias("links")))
 
 

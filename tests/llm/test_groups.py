@@ -94,6 +94,22 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch):
         assert got == {i: (sum(linked(i, j) for j in ids if j != i), want[i], want[i] == i) for i in ids}
 
 
+def test_lone_pairs_among_vectors_of_a_common_direction(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    alone = unit(3 * unit(draw.standard_normal((1, 64))) + unit(draw.standard_normal((3000, 64))))  # mean cosine 0.9
+    aside = draw.standard_normal((150, 64))
+    aside = unit(aside - (aside * alone[:150]).sum(1, keepdims=True) * alone[:150])
+    rows = np.concatenate([alone, 0.981 * alone[:150] + (1 - 0.981 ** 2) ** 0.5 * aside])
+    want = {i: i for i in range(3000)} | {3000 + i: i for i in range(150)}
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    for block in (vectors.BLOCK, 20):  # all pairs, then passes
+        monkeypatch.setattr(vectors, "BLOCK", block)
+        got = {r["vec_id"]: r["component_id"] for r in vectors.group_similar_vectors(table).collect()}
+        assert got == want
+
+
 def test_empty_tables(spark):
     assert textjoin.group_similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
