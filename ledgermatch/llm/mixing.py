@@ -3,7 +3,8 @@
 Each source's documents are put in a random order (a hash of their id) and cut
 into *blocks* of about equal size. A source's target gives its quota: so many
 whole passes over the source, and for the rest the first blocks of that order,
-the last of them only in part. The quotas of all sources are then divided among
+the last of them only in part. Where a very long document leaves a gap there,
+documents of the blocks after it fill the gap. The quotas of all sources are then divided among
 the output shards by a splitting tree: at each node the blocks of every source
 are divided between the left and the right half of the shards by one draw from
 the multivariate hypergeometric distribution, so every block goes to exactly
@@ -23,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.session import work_dir
+
 WORDS = "[^\\x20\\x09-\\x0D]+"
 BLOCK_WORDS = 100_000
 MOST_BLOCKS = 4096
@@ -68,32 +71,62 @@ def split_quotas(quotas: Sequence[int], shards: int, seed: int) -> np.ndarray:
 
 
 def _fill(group: pd.DataFrame) -> pd.DataFrame:
-    """Documents of one block, in random order, that still fit what their source lacks."""
+    """Documents of one source, in random order, that still fit what it lacks."""
     group = group.sort_values(["_order", "doc_id", "_size"], kind="stable")
-    left, picked = float(group["_lack"].iloc[0]), []
+    left, picked = float(group["_left"].iloc[0]), []
     for words in group["_words"]:
         picked.append(0 < words <= left)
         left -= words * picked[-1]
-    return group.loc[picked, ["doc_id", "_order", "_size"]]
+    return group.loc[picked, ["_source", "doc_id", "_order", "_size", "_words"]]
+
+
+def _partly_taken(placed: DataFrame, plan: list[tuple]) -> DataFrame:
+    """Documents that fill what the whole blocks of each source lack, as (_from, _id, _o, _s).
+
+    They come from the block after the whole ones. While a source lacks its average document or more,
+    the search goes on in the blocks that follow, each time in twice as many.
+    """
+    spark = placed.sparkSession
+    work_dir(spark)
+    part = spark.createDataFrame([], "_from string, _id long, _o long, _s long")
+    lacks, start, step = {row[0]: row[6] for row in plan if row[6] > 0}, 0, 1
+    while lacks:
+        left = spark.createDataFrame(list(lacks.items()), "_lacking string, _left double")
+        ahead = F.col("_block") - F.col("_whole")
+        found = (placed.where((ahead >= start) & (ahead < start + step))
+                 .join(F.broadcast(left), F.col("_source").eqNullSafe(F.col("_lacking")))
+                 .where(F.col("_size").between(1, F.col("_left")))
+                 .groupBy("_source", "_order", "doc_id", "_size", "_left").agg(F.sum("_size").alias("_words"))
+                 .groupBy("_source").applyInPandas(
+                     _fill, "_source string, doc_id long, _order long, _size long, _words long").checkpoint())
+        part = part.unionByName(found.select(F.col("_source").alias("_from"), F.col("doc_id").alias("_id"),
+                                             F.col("_order").alias("_o"), F.col("_size").alias("_s")))
+        taken = dict(found.groupBy("_source").agg(F.sum("_words")).collect())
+        start, step = start + step, 2 * step
+        lacks = {name: lack for name, _, _, blocks, _, whole, _, average, _ in plan if name in lacks
+                 and (lack := lacks[name] - taken.get(name, 0)) >= average and whole + start < blocks}
+    return part
 
 
 def _plan(cells: pd.DataFrame, weights: Sequence[float], most: int, shards: int, seed: int) -> list[tuple]:
-    """One row per source: name, size, target, blocks, whole passes, whole blocks more, words lacking, shard ends."""
+    """One row per source: name, size, target, blocks, whole passes, whole blocks more, words lacking,
+    words of an average document, shard ends."""
     names = sorted(set(cells["_source"].dropna()), key=lambda s: s.encode("utf-8"))
     names += [None] * bool(cells["_source"].isna().any())
     groups = [cells[cells["_source"].isna() if n is None else cells["_source"] == n] for n in names]
     words = [np.bincount(g["_cell"], g["_words"], MOST_BLOCKS) for g in groups]
     sizes = [float(w.sum()) for w in words]
+    averages = [size / max(1, int(g["_texts"].sum())) for size, g in zip(sizes, groups)]
     targets = targets_of(sizes, [weights[k % len(weights)] for k in range(len(names))], most)
     plan, quotas = [], []
-    for name, own, size, target in zip(names, words, sizes, targets):
+    for name, own, size, target, average in zip(names, words, sizes, targets, averages):
         blocks = min(MOST_BLOCKS, 1 << int(size / BLOCK_WORDS).bit_length())
         own = own.reshape(blocks, -1).sum(1)
         passes = int(target // size) if size else 1
         rest = target - passes * size
         whole = min(blocks - 1, int(np.searchsorted(np.cumsum(own), rest, "right"))) if rest > 0 else 0
         lack = max(0.0, rest - own[:whole].sum())
-        plan.append((name, int(size), target, blocks, passes, whole, float(lack)))
+        plan.append((name, int(size), target, blocks, passes, whole, float(lack), average))
         quotas.append(passes * blocks + whole + (lack > 0))
     ends = np.cumsum(split_quotas(quotas, shards, seed), axis=0)
     return [(*row, ends[:, k].tolist()) for k, row in enumerate(plan)]
@@ -114,24 +147,24 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, sh
                          F.struct(F.lit(0).alias("_"), *keep).alias("_kept"))
              .withColumn("_order", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)))
              .withColumn("_cell", F.floor(F.col("_order") / (1 << 28)).cast("int")))
-    cells = keyed.groupBy("_source", "_cell").agg(F.sum("_size").alias("_words")).toPandas()
+    cells = keyed.groupBy("_source", "_cell").agg(
+        F.sum("_size").alias("_words"), F.count_if(F.col("_size") > 0).alias("_texts")).toPandas()
+    sources = _plan(cells, weights, most, shards, seed)
     plan = spark.createDataFrame(
-        _plan(cells, weights, most, shards, seed),
+        sources,
         "_name string, source_size long, target double, _blocks int, _passes int, _whole int, _lack double, "
-        "_ends array<long>")
+        "_average double, _ends array<long>")
     placed = (keyed.join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_name")))
               .withColumn("_block", F.floor(F.col("_cell") * F.col("_blocks") / MOST_BLOCKS).cast("int")))
-    # of each source, one block is taken in part: at most BLOCK_WORDS words or a 4096th of the source
-    part = (placed.where((F.col("_block") == F.col("_whole")) & (F.col("_lack") > 0))
-            .groupBy("_source", "_order", "doc_id", "_size", "_lack").agg(F.sum("_size").alias("_words"))
-            .groupBy("_source").applyInPandas(_fill, "doc_id long, _order long, _size long"))
-    part = part.select(F.col("doc_id").alias("_id"), F.col("_order").alias("_o"), F.col("_size").alias("_s")).distinct()
+    part = _partly_taken(placed, sources)
     more = (F.col("_block") < F.col("_whole")) | F.col("_id").isNotNull()
     draws = F.sequence(F.lit(0), F.col("_passes") + more.cast("int") - 1)
-    number = lambda k: k * F.col("_blocks") + F.col("_block")
+    # what fills the gap goes where the block taken in part goes
+    number = lambda k: k * F.col("_blocks") + F.when(k < F.col("_passes"), F.col("_block")).otherwise(
+        F.least("_block", "_whole"))
     shard = lambda k: F.size(F.filter("_ends", lambda end: end <= number(k)))
     return (placed.join(part, (F.col("doc_id") == F.col("_id")) & (F.col("_order") == F.col("_o"))
-                        & (F.col("_size") == F.col("_s")), "left")
+                        & (F.col("_size") == F.col("_s")) & F.col("_source").eqNullSafe(F.col("_from")), "left")
             .select("doc_id", F.col("_source").alias("source"), F.col("_size").alias("size"), "source_size", "target",
                     F.when(F.col("_passes") + more.cast("int") > 0, F.transform(draws, shard))
                     .otherwise(F.array().cast("array<int>")).alias("shards"),

@@ -101,6 +101,18 @@ def test_mix_meets_targets_and_repeats(made_up):
     assert copies.count() == sum(len(r["shards"]) for r in rows)
 
 
+def test_a_very_long_document_leaves_no_gap(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 100)
+    docs = spark.createDataFrame([(k, "word " * (3000 if k == 0 else 10), "ab"[k % 2]) for k in range(1200)],
+                                 "doc_id long, text string, source string")
+    for seed in range(6):
+        rows = mixing.mix(docs, weights=(1, 2), seed=seed).collect()
+        for source in "ab":
+            own = [r for r in rows if r.source == source]
+            assert 0 <= own[0].target - sum(r["size"] * len(r.shards) for r in own) < 16, (seed, source)
+        assert {s for r in rows for s in r.shards} <= set(range(16))
+
+
 def test_licence_phrases_and_places():
     n, base, first, last, base_labels, labels, score = licences.scan("X. CC-BY, cc by\nAll rights RESERVED; cc byte")
     assert (n, base, first, last, base_labels, labels, score) == (10, 3, 1, 5, "cc-by,reserved", "cc-by,reserved", 1.0)
