@@ -8,8 +8,9 @@ them cause (known from the class prior), and never below zero.
 
 A text is the set of its words, with their first four and six bytes as features
 of their own, so that inflected and compound forms count too. The model is a
-logistic one on the features that stand out among the toxic texts, trained in
-numpy on the driver from bounded samples; all texts are then scored in place.
+logistic one on the features that stand out among the toxic texts against all
+documents, trained in numpy on the driver from bounded samples; all texts are
+then scored in place.
 """
 
 from __future__ import annotations
@@ -131,10 +132,30 @@ def calibrate(model: Model, toxic: np.ndarray, clean: np.ndarray) -> Model:
     return model._replace(bias=-float((best[0] + best[-1]) / 2))
 
 
+def _document_counts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """(f, any): how many documents have each of the ``wanted`` features, if any has."""
+    asked = np.zeros(SLOTS, bool)
+    asked[wanted] = True
+
+    def count(batches):
+        found = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for run in text_runs(batch.column(0)):
+                text, feature = features(run)
+                known = asked[feature]
+                slot, n = np.unique(np.unique(text[known] * SLOTS + feature[known]) % SLOTS, return_counts=True)
+                found[slot] += n
+        slot = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(found[slot])], ["f", "any"])
+
+    return docs.select("text").mapInArrow(count, "f int, any long").groupBy("f").agg(F.sum("any").alias("any"))
+
+
 def fit(docs: DataFrame, labels: DataFrame, most_positive: int = 3000, most_unlabelled: int = 9000,
         most_features: int = 2000, folds: int = 5, seed: int = 3) -> Model:
-    """Train on bounded samples of documents outside the held-out fold, chosen by a hash of their ids.
+    """Train on documents outside the held-out fold.
 
+    All of them count for the choice of features; the gradient steps take bounded samples, by a hash of the ids.
     The class prior is the share of toxic rows among all labelled ones outside that fold. As many
     labelled clean texts as toxic ones, at most, serve only to place the score of 0.5.
     """
@@ -143,22 +164,24 @@ def fit(docs: DataFrame, labels: DataFrame, most_positive: int = 3000, most_unla
 
     labelled = labels.where(F.col("toxic").isNotNull() & learnt("doc_id"))
     prior = labelled.agg(F.avg("toxic")).head()[0] or 0.0
+    corpus = docs.where(F.col("doc_id").isNotNull() & learnt("doc_id"))
     chance = F.xxhash64("doc_id", F.lit(seed))
     def some(rows: DataFrame, most: int, kind: str) -> DataFrame:
         return rows.orderBy(chance).limit(most).select(F.col("doc_id").alias("_id"), F.lit(kind).alias("_kind"))
 
     wanted = (some(labelled.where("toxic = 1"), most_positive, "toxic")
               .unionByName(some(labelled.where("toxic = 0"), most_positive, "clean"))
-              .unionByName(some(docs.where(F.col("doc_id").isNotNull() & learnt("doc_id")), most_unlabelled, "any")))
+              .unionByName(some(corpus, most_unlabelled, "any")))
     work_dir(docs.sparkSession)
     rows = (docs.select("doc_id", "text").join(F.broadcast(wanted), F.col("doc_id") == F.col("_id"))
             .select("doc_id", "_kind", F.arrow_udf(_feature_sets, "array<int>")("text").alias("f")).checkpoint())
     sizes = {r["_kind"]: r["count"] for r in rows.groupBy("_kind").count().collect()}
-    seen = (rows.select("_kind", F.explode("f").alias("f")).groupBy("f")
-            .agg(F.count_if(F.col("_kind") == "toxic").alias("toxic"), F.count_if(F.col("_kind") == "any").alias("any"))
-            .where("toxic >= 3").toPandas())
+    seen = (rows.where(F.col("_kind") == "toxic").select(F.explode("f").alias("f")).groupBy("f")
+            .agg(F.count(F.lit(1)).alias("toxic")).where("toxic >= 3").toPandas())
+    everywhere = _document_counts(corpus, seen["f"].to_numpy(np.int64)).toPandas()
+    seen = seen.merge(everywhere, "left", "f").fillna({"any": 0})
     chosen = choose_features(*(seen[c].to_numpy(np.int64) for c in ("f", "toxic", "any")), sizes.get("toxic", 0),
-                             sizes.get("any", 0), most_features)
+                             corpus.count(), most_features)
     known = F.array_intersect("f", F.lit(chosen.astype(np.int32))) if len(chosen) else F.array().cast("array<int>")
     texts = rows.select("_kind", "doc_id", known.alias("f")).toPandas().sort_values(["_kind", "doc_id"], kind="stable")
     sets = {k: [np.asarray(f, np.int64) for f in texts.loc[texts["_kind"] == k, "f"]] for k in ("toxic", "clean", "any")}

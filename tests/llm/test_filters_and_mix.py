@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from ledgermatch.llm import licences, mixing, rules, toxicity
@@ -86,6 +87,19 @@ def test_split_quotas_is_exact():
     assert table.sum(1).max() - table.sum(1).min() <= 1
 
 
+def test_toxicity_features_are_weighed_against_all_documents(made_up, monkeypatch):
+    docs, labels = made_up
+    seen, choose = [], toxicity.choose_features
+    monkeypatch.setattr(toxicity, "choose_features", lambda *args: seen.append(args) or choose(*args))
+    toxicity.fit(docs, labels, most_unlabelled=20)
+    learnt = [r["text"] for r in docs.where("doc_id is not null and crc32(cast(cast(doc_id as string) as binary)) % 5 <> 0")
+              .select("text").collect()]
+    counts = collections.Counter(f for own in toxicity._feature_sets(pa.array(learnt, pa.string())).to_pylist() for f in own)
+    feature, _, any_kind, _, n_any, _ = seen[0]
+    assert n_any == len(learnt) and len(feature)
+    assert dict(zip(feature.tolist(), any_kind.tolist())) == {f: counts[f] for f in feature.tolist()}
+
+
 def test_mix_meets_targets_and_repeats(made_up):
     docs, _ = made_up
     rows = mixing.mix(docs).collect()
