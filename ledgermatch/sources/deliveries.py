@@ -3,8 +3,8 @@
 A delivery place holds one folder per source, ``source_id=<id>``, with text
 files that begin with a header row. Columns are found by the source's
 effective labels, compared exactly; their order and further columns don't
-matter. Header rows and data are each read in one pass over all files, however
-many different headers there are.
+matter. The widths, the header rows and the data are each read in one pass over
+all files, however many different headers there are.
 """
 
 from __future__ import annotations
@@ -22,6 +22,17 @@ from ledgermatch.sources.tables import TableSet
 log = logging.getLogger(__name__)
 
 
+def _width(tables: TableSet, place: str) -> int:
+    """The most columns that a header row can have: one more than its commas, those inside labels included."""
+    # a record with more than the one column asked for is handed over whole
+    rows = (tables.spark.read.options(**CSV_OPTIONS | {"header": "false", "columnNameOfCorruptRecord": "_record"})
+            .schema("_c0 string, _record string, source_id bigint").csv(place))
+    headers = (rows.select(F.col("_metadata.file_path").alias("file"), F.coalesce("_record", "_c0").alias("text"),
+                           F.monotonically_increasing_id().alias("_at"))
+               .groupBy("file").agg(F.min_by("text", "_at").alias("header")))
+    return 1 + (headers.agg(F.max(F.regexp_count("header", F.lit(",")))).head()[0] or 0)
+
+
 def _records(tables: TableSet, place: str, width: int, header: bool) -> DataFrame:
     """Every record as (source_id, file, values); with ``header`` the first one of each file is skipped."""
     names = [f"_c{i}" for i in range(width)]
@@ -31,7 +42,7 @@ def _records(tables: TableSet, place: str, width: int, header: bool) -> DataFram
     return rows.select("source_id", F.col("_metadata.file_path").alias("file"), F.array(*names).alias("values"))
 
 
-def label_places(tables: TableSet, place: str, width: int = 64) -> DataFrame:
+def label_places(tables: TableSet, place: str, width: int) -> DataFrame:
     """(source_id, file, field, label, places): where each effective label stands in the header of each file."""
     headers = (_records(tables, place, width, False).withColumn("_at", F.monotonically_increasing_id())
                .groupBy("source_id", "file").agg(F.min_by("values", "_at").alias("header")))
@@ -41,12 +52,12 @@ def label_places(tables: TableSet, place: str, width: int = 64) -> DataFrame:
                              lambda i: i.isNotNull()).alias("places")))
 
 
-def import_deliveries(tables: TableSet, place: str, width: int = 64) -> DataFrame:
+def import_deliveries(tables: TableSet, place: str) -> DataFrame:
     """Canonical rows of all deliveries below ``place``: bills (side 'carrier') and ledgers ('own').
 
-    ``width`` is the largest number of columns looked at. A file that lacks a
-    label, or holds it twice, gives no rows and is logged.
+    A file that lacks a label, or holds it twice, gives no rows and is logged.
     """
+    width = _width(tables, place)
     places = label_places(tables, place, width).persist()
     faulty = places.where(F.size("places") != 1)
     for row in faulty.select("file", "label", F.size("places").alias("n")).toLocalIterator():

@@ -116,3 +116,12 @@ def test_delivered_text_by_label(spark, tables, scratch):
     assert [tuple(r) for r in import_deliveries(tables, str(place)).collect()] == [
         ("carrier", 0, 1, dt.date(2026, 3, 2), "T1", "", None, None, 'a,"b"\nc', "f-ts", 7.0, 8.5, 3.5, None,
          "freight")]
+
+
+def test_delivered_text_with_many_further_columns(spark, tables, scratch):
+    place = scratch / "wide"
+    (place / "source_id=0").mkdir(parents=True)
+    head = "unit,price,chargeable_weight,n_pieces,warehouse_code,waybill_no,shipment_nos,ship_date,seq_no"
+    more = ",".join(f"more{k}" for k in range(100))
+    (place / "source_id=0" / "bill.csv").write_text(f"{more},{head}\n{',' * 100}KG,3.5,8.5,7,W1,T1,A1,2026-3-2,1\n")
+    assert [(r.waybill_no, r.unit_price) for r in import_deliveries(tables, str(place)).collect()] == [("T1", 3.5)]
