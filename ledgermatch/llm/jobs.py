@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import archives, extract, licences, mixing, packing, rules, subwords, textjoin, toxicity, vectors
+from ledgermatch.llm import (
+    archives,
+    bytepairs,
+    extract,
+    licences,
+    mixing,
+    packing,
+    rules,
+    subwords,
+    textjoin,
+    toxicity,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +78,10 @@ def text_groups(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate embeddings within each label."""
     return vectors.group_similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text decoded from them."""
+    coded = bytepairs.decode_documents(bytepairs.encode_documents(_table(spark, folder, "documents")))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
