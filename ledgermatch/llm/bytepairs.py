@@ -30,7 +30,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgermatch.llm.subwords import REMEMBERED, Chunks, byte_symbols
 
@@ -99,26 +99,40 @@ class SuffixAutomaton:
         return new
 
 
-class BytePairs:
-    """Encodes and decodes texts under one vocabulary file.
+class TokenBytes:
+    """Decodes token ids: ``bytes_of`` lists the bytes of each token."""
 
-    Every token must be the encoding of its own text, as training by merges gives it.
-    """
-
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    def __init__(self, spec: dict):
+        vocab = spec["model"]["vocab"]
         self.byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special_ids = {text: k.to_bytes(4, "little") for text, k in specials.items()}
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
-        count = max([*vocab.values(), *specials.values()]) + 1
-        self.bytes_of = [b""] * count
+        self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.bytes_of = [b""] * (max([*vocab.values(), *self.specials.values()]) + 1)
         for symbols, k in vocab.items():
             self.bytes_of[k] = self.raw(symbols)
-        for text, k in specials.items():
+        for text, k in self.specials.items():
             self.bytes_of[k] = text.encode("utf-8")
+
+    def raw(self, symbols: str) -> bytes:
+        """The bytes that a token or word of printable symbols stands for."""
+        return bytes(map(self.byte_of.__getitem__, symbols))
+
+    def decode(self, ids: bytes) -> str:
+        """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD, unknown ids nothing."""
+        numbers = np.frombuffer(ids, "<u4")
+        numbers = numbers[numbers < len(self.bytes_of)]
+        return b"".join(map(self.bytes_of.__getitem__, numbers.tolist())).decode("utf-8", "replace")
+
+
+class BytePairs(TokenBytes):
+    """Encodes and decodes texts under one vocabulary.
+
+    Every token must be the encoding of its own text, as training by merges gives it.
+    """
+
+    def __init__(self, spec: dict):
+        super().__init__(spec)
+        vocab, merges, count = spec["model"]["vocab"], spec["model"]["merges"], len(self.bytes_of)
+        self.parting = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         #: The merge that makes each token: its rank (-1 for single bytes) and the two tokens that it joins.
         self.born, self.parts, self.ranks = [-1] * count, [(0, 0)] * count, {}
         for rank, (a, b) in enumerate(merges):
@@ -133,16 +147,12 @@ class BytePairs:
             shorter = self.ending[self.link[state]]
             self.ending[state] = ((self.length[state], own[state]), *shorter) if state in own else shorter
         self.packed = [k.to_bytes(4, "little") for k in range(count)]
-        self.library = Tokenizer.from_file(path).pre_tokenizer
+        self.library = ByteLevel(add_prefix_space=spec["pre_tokenizer"]["add_prefix_space"])
         self.alike, self.unlike = set(), set()
         self.fits = Remembered(self._fits)
         self.heads = Remembered(lambda head: self._grow(head, ([-1], 0, 0)))
         self.known = Chunks(lambda word: self.word(word.encode("utf-8")))
 
-    def raw(self, symbols: str) -> bytes:
-        """The bytes that a token or word of printable symbols stands for."""
-        return bytes(map(self.byte_of.__getitem__, symbols))
-
     def _fits(self, pair: int) -> bool:
         """Whether merging leaves two tokens (first << 32 | second) as they are when their texts stand side by side."""
         a, b = pair >> 32, pair & 0xFFFFFFFF
@@ -206,16 +216,10 @@ class BytePairs:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a whole text; a special string inside it becomes its own token."""
-        if self.specials is None or not self.specials.search(text):
+        if self.parting is None or not self.parting.search(text):
             return self._ordinary(text)
-        return b"".join(self.special_ids[part] if k % 2 else self._ordinary(part)
-                        for k, part in enumerate(self.specials.split(text)))
-
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD, unknown ids nothing."""
-        numbers = np.frombuffer(ids, "<u4")
-        numbers = numbers[numbers < len(self.bytes_of)]
-        return b"".join(map(self.bytes_of.__getitem__, numbers.tolist())).decode("utf-8", "replace")
+        return b"".join(self.packed[self.specials[part]] if k % 2 else self._ordinary(part)
+                        for k, part in enumerate(self.parting.split(text)))
 
     def forget(self) -> None:
         """Free what a task has remembered; the worker may run other jobs next."""
@@ -224,10 +228,21 @@ class BytePairs:
         self.heads.clear()
 
 
+def _read(path: str) -> dict:
+    with open(path, encoding="utf-8") as f:
+        return json.load(f)
+
+
 @functools.lru_cache(maxsize=2)
 def byte_pairs(path: str) -> BytePairs:
     """One coder for all tasks that a Python worker runs."""
-    return BytePairs(path)
+    return BytePairs(_read(path))
+
+
+@functools.lru_cache(maxsize=2)
+def token_bytes(path: str) -> TokenBytes:
+    """One decoder for all tasks that a Python worker runs."""
+    return TokenBytes(_read(path))
 
 
 def encoded(text: Column, vocabulary: str) -> Column:
@@ -248,7 +263,7 @@ def decoded(ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = byte_pairs(vocabulary)
+        coder = token_bytes(vocabulary)
         for packed in batches:
             yield pd.Series([coder.decode(p) if p else "" for p in packed], dtype=object)
 

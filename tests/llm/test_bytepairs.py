@@ -25,7 +25,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def coder():
-    return bytepairs.BytePairs(VOCABULARY)
+    return bytepairs.byte_pairs(VOCABULARY)
 
 
 def ids_of(packed):
