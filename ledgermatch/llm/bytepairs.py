@@ -245,17 +245,21 @@ def token_bytes(path: str) -> TokenBytes:
     return TokenBytes(_read(path))
 
 
-def encoded(text: Column, vocabulary: str) -> Column:
-    """The token ids of each text, packed (null: no ids); ``vocabulary`` is readable by every executor."""
+def coded(text: Column, vocabulary: str) -> Column:
+    """Of each text (null: empty) the packed token ids and the text decoded from them, as a struct (ids, text).
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    ``vocabulary`` is readable by every executor.
+    """
+
+    @F.pandas_udf("ids binary, text string")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = byte_pairs(vocabulary)
         for texts in batches:
-            yield pd.Series([coder.encode(t) if t else b"" for t in texts], dtype=object)
+            ids = [coder.encode(t) if t else b"" for t in texts]
+            yield pd.DataFrame({"ids": ids, "text": [coder.decode(packed) for packed in ids]}, dtype=object)
         coder.forget()
 
-    return encode.asNondeterministic()(text)  # so that Spark never works it out twice for one row
+    return code.asNondeterministic()(text)  # so that Spark never works it out twice for one row
 
 
 def decoded(ids: Column, vocabulary: str) -> Column:
@@ -276,15 +280,10 @@ def default_vocabulary() -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids) of each row: its whole text as packed token ids.
+    """(doc_id, n_tokens, ids, text) of each row: its whole text as packed token ids, and their text.
 
     A null text counts as empty and has no ids. Rows with equal ids or texts are encoded each for
     itself; other columns of ``docs`` are not read. An empty table gives an empty one.
     """
-    return (docs.select("doc_id", encoded(F.col("text"), vocabulary or default_vocabulary()).alias("ids"))
-                .select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"))
-
-
-def decode_documents(encoded_docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The rows of ``encode_documents`` with ``text``, decoded from their ids."""
-    return encoded_docs.withColumn("text", decoded(F.col("ids"), vocabulary or default_vocabulary()))
+    return (docs.select("doc_id", coded(F.col("text"), vocabulary or default_vocabulary()).alias("coded"))
+                .select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.*"))

@@ -82,6 +82,6 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text decoded from them."""
-    coded = bytepairs.decode_documents(bytepairs.encode_documents(_table(spark, folder, "documents")))
-    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+    return (bytepairs.encode_documents(_table(spark, folder, "documents"))
+            .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                    F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256")))

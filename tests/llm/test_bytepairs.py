@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgermatch.llm import bytepairs
@@ -35,15 +36,16 @@ def ids_of(packed):
 def test_documents_equal_the_library(spark, library):
     rows = [(k, t, 1) for k, t in enumerate([*TEXTS, None])] + [(2, TEXTS[2], None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
-    found = bytepairs.decode_documents(bytepairs.encode_documents(docs)).collect()
+    coded = bytepairs.encode_documents(docs)
+    found = coded.withColumn("again", bytepairs.decoded(F.col("ids"), VOCABULARY)).collect()
     want = [(k, library.encode(t or "", add_special_tokens=False).ids, t or "") for k, t, _ in rows]
     assert sorted((r["doc_id"], ids_of(r["ids"]), r["text"]) for r in found) == sorted(want)
-    assert all(r["n_tokens"] == len(ids_of(r["ids"])) for r in found)
+    assert all(r["n_tokens"] == len(ids_of(r["ids"])) and r["again"] == r["text"] for r in found)
 
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert bytepairs.decode_documents(bytepairs.encode_documents(docs)).count() == 0
+    assert bytepairs.encode_documents(docs).count() == 0
 
 
 def test_every_token_encodes_to_itself(coder):
