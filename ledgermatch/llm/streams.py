@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def small_batches(spark: SparkSession, rows: int = 4000) -> None:
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand rows to Python in smaller batches from now on, unless the session sets a size of its own.
 
     Spark's default of 10,000 rows suits short rows. Whole documents of some kilobytes fill tens of MB
