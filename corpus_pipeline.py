@@ -4,6 +4,9 @@
 that returns a DataFrame; ``run`` writes every result as Parquet in the shared
 work folder and reads it back for the next stage, so a later stage never works
 out an earlier one again, also after executors were lost.
+
+Every stage takes null texts for empty ones and gives an empty table for an empty
+one; what it does with null or repeated ids stands with it or its operator.
 """
 
 from __future__ import annotations
@@ -39,10 +42,14 @@ def toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-equal texts, that with the smallest id."""
+    """One document of each group of near-equal texts, that with the smallest id.
+
+    Documents without an id can't be named by a group and stay; rows that repeat an id stay or go together.
+    """
     small_batches(spark)
     groups = group_similar_texts(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("_first"), "left_semi").select(*COLUMNS)
+    first = docs.join(groups, F.col("doc_id") == F.col("_first"), "left_semi").select(*COLUMNS)
+    return first.unionByName(docs.where(F.col("doc_id").isNull()).select(*COLUMNS))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
