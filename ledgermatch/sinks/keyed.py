@@ -43,6 +43,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_batches(spark: SparkSession, folder: str, upto: int | None = None) -> list[int]:
+    """Ids of the batches below ``folder``, up to ``upto``, whose write has ended (listing only)."""
+    if not _exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(i for i in ids if upto is None or i <= upto)
+
+
 class KeyedTable:
     """A table at ``path`` whose rows are identified by ``keys``.
 
@@ -79,24 +94,9 @@ class KeyedTable:
             (spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("overwrite")
                   .parquet(os.path.join(self.null_sets_path, f"batch_id={batch_id}")))
 
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether some batch has been written whole."""
-        return bool(self._complete(spark, self.path, None))
-
-    @staticmethod
-    def _complete(spark: SparkSession, folder: str, upto: int | None) -> list[int]:
-        """Ids of the batches below ``folder``, up to ``upto``, whose write has ended (listing only)."""
-        if not _exists(spark, folder):
-            return []
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        ids = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-        return sorted(i for i in ids if upto is None or i <= upto)
+    def exists(self, spark: SparkSession, upto: int | None = None) -> bool:
+        """Whether some batch (up to ``upto``) has been written whole."""
+        return bool(complete_batches(spark, self.path, upto))
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Fold all changes up to ``batch_id`` into one snapshot that later reads start from.
@@ -114,9 +114,9 @@ class KeyedTable:
         Starts from the newest snapshot (at or before ``snapshot_upto``) and reads only later
         batches, and only those written whole: one cut short by a stop will be written again.
         """
-        snapshots = self._complete(spark, self.snapshots_path, upto if snapshot_upto is None else snapshot_upto)
+        snapshots = complete_batches(spark, self.snapshots_path, upto if snapshot_upto is None else snapshot_upto)
         snapshot = snapshots[-1] if snapshots else None
-        batches = self._complete(spark, self.path, upto)
+        batches = complete_batches(spark, self.path, upto)
         later = [i for i in batches if snapshot is None or i > snapshot] or batches[-1:]
         changes = (spark.read.option("basePath", self.path)
                         .parquet(*[os.path.join(self.path, f"batch_id={i}") for i in later]))

@@ -12,17 +12,15 @@ the same batch, so no row is lost or counted twice.
 * ``freight_totals_stream`` / ``on_time_counts_stream`` – running totals per
   forwarder and month / per forwarder and ship day (late rows never counted).
 * ``upsert_shipments`` – the latest delivered ledger row per shipment.
-* ``IncrementalFreightReconcile`` – the freight comparison kept current as
-  bill and ledger rows arrive, merged by waybill (inserts, updates, deletes).
+
+The freight and customs comparisons are kept current by ``streaming.linked``.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +34,8 @@ from ledgermatch.operators.normalise import (
     normalise_ts_rows,
     normalise_wb_family_rows,
 )
-from ledgermatch.operators.normalise import normalise_ledger
 from ledgermatch.operators.validate import validate_shipments
-from ledgermatch.plans.pipeline import ReconciliationPlan, canonical_bill_rows
-from ledgermatch.sinks.keyed import KeyedTable, diff_changes, latest_per_key
+from ledgermatch.sinks.keyed import KeyedTable, latest_per_key
 from ledgermatch.sources.manifest import WB_FAMILY, attach_sources
 from ledgermatch.sources.tables import TableSet
 
@@ -175,7 +171,7 @@ SHIPMENT_MASTER_COLUMNS = ["shipment_no", "source_id", "seq_no", "customs_week",
                            "chargeable_weight", "unit_price", "customs_fee", "ship_date", "loaded_at"]
 
 
-# -- incremental freight comparison -------------------------------------------
+# -- arriving rows of all tables -------------------------------------------------
 
 def arrival_envelope(table: str, df: DataFrame, schemas: Mapping[str, T.StructType]) -> DataFrame:
     """Rows of ``table`` wrapped for the shared arrival stream.
@@ -191,112 +187,3 @@ def arrival_envelope(table: str, df: DataFrame, schemas: Mapping[str, T.StructTy
         else:
             cols.append(F.lit(None).cast(schemas[name]).alias(name))
     return df.select(*cols)
-
-
-class IncrementalFreightReconcile:
-    """The freight comparison kept current as bill and ledger rows arrive.
-
-    Every batch appends its rows to a store of arrived rows (one folder per
-    table and batch, replaced if the batch runs again) and merges into the
-    target by waybill: new waybills inserted, changed ones updated, vanished
-    ones deleted; rows without a waybill are replaced as one set.
-
-    Only the waybills a batch can change are recomputed. A waybill's carrier
-    side depends on its own bill rows; its own side on the shipments the
-    relation gives it, which depend on every bill row naming those shipments
-    and on their ledger rows. So the batch touches: waybills with new rows,
-    and every waybill naming a shipment that is named by new bill rows, by the
-    rows of those waybills, by rows without a waybill, or by new ledger rows.
-    Those are recomputed from all rows of the waybills that name their
-    shipments (whole validation groups), all rows without a waybill, and the
-    ledger rows of their shipments; every other waybill keeps its row.
-    """
-
-    def __init__(self, static: TableSet, store: str, target: KeyedTable, compact_every: int = COMPACT_EVERY):
-        self.static = static
-        self.store = store
-        self.target = target
-        self.compact_every = compact_every
-
-    def _arrived(self, spark: SparkSession, table: str, upto: int) -> DataFrame:
-        df = spark.read.parquet(os.path.join(self.store, table))
-        return df.where(F.col("batch_id") <= upto).drop("batch_id")
-
-    @staticmethod
-    def _elements(bills: DataFrame) -> DataFrame:
-        return bills.select("waybill_no", F.explode(F.split("shipment_nos", ",")).alias("e"))
-
-    def _restricted_rows(self, tables: TableSet, delta: TableSet, kept: list[DataFrame]
-                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """(bill rows, ledger rows, affected waybills) needed to recompute the batch's waybills."""
-        bills = canonical_bill_rows(tables).drop("layout").persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(bills)
-        ledger = normalise_ledger(tables)
-        new_bills = reduce(DataFrame.unionByName, [
-            normalise(attach_sources(delta.table(t), delta, layouts))
-            for t, (layouts, normalise) in BILL_STREAMS.items()])
-        new_ledger = normalise_ledger(delta)
-        touched = new_bills.select("waybill_no").where(F.col("waybill_no").isNotNull()).distinct()
-        elements = self._elements(bills)
-        seeds = (self._elements(new_bills).select("e")
-                 .unionByName(new_ledger.select(F.col("shipment_no").alias("e")))
-                 .unionByName(elements.join(touched, "waybill_no", "left_semi").select("e"))
-                 .unionByName(elements.where(F.col("waybill_no").isNull()).select("e"))
-                 .where(F.col("e").isNotNull()).distinct())
-        affected = (elements.join(seeds, "e", "left_semi").select("waybill_no")
-                    .unionByName(touched).where(F.col("waybill_no").isNotNull()).distinct()
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-        kept.append(affected)
-        needed = (elements.join(affected, "waybill_no", "left_semi").select("e")
-                  .unionByName(elements.where(F.col("waybill_no").isNull()).select("e"))
-                  .where(F.col("e").isNotNull()).distinct())
-        namers = (elements.join(needed, "e", "left_semi").select("waybill_no")
-                  .unionByName(affected)
-                  .where(F.col("waybill_no").isNotNull()).distinct())
-        bill_rows = (bills.join(namers, "waybill_no", "left_semi")
-                     .unionByName(bills.where(F.col("waybill_no").isNull())))
-        ledger_rows = ledger.join(needed.withColumnRenamed("e", "shipment_no"), "shipment_no", "left_semi")
-        return bill_rows, ledger_rows, affected
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = self.static
-        for table in ARRIVING_TABLES:
-            rows = batch.where(F.col("table") == table).select(f"{table}.*")
-            rows.write.mode("overwrite").parquet(os.path.join(self.store, table, f"batch_id={batch_id}"))
-            delta = delta.with_table(table, rows)
-        tables = self.static
-        for table in ARRIVING_TABLES:
-            tables = tables.with_table(table, self._arrived(spark, table, batch_id))
-        if not self.target.exists(spark):
-            plan = ReconciliationPlan(tables, check_sides=False)
-            wide = plan.freight_wide.persist()
-            try:
-                self.target.write_batch(batch_id, wide.where(F.col("waybill_no").isNotNull()),
-                                        null_rows=wide.where(F.col("waybill_no").isNull()))
-            finally:
-                wide.unpersist()
-                plan.release()
-            return
-        kept: list[DataFrame] = []
-        bill_rows, ledger_rows, affected = self._restricted_rows(tables, delta, kept)
-        plan = ReconciliationPlan(tables, check_sides=False, bill_rows=bill_rows, ledger_rows=ledger_rows)
-        wide = plan.freight_wide.persist()
-        try:
-            fresh = wide.join(affected, "waybill_no", "left_semi")
-            current = (self.target.read(spark, upto=batch_id - 1)
-                       .where(F.col("waybill_no").isNotNull())
-                       .join(affected, "waybill_no", "left_semi"))
-            upserts, deleted = diff_changes(current, fresh, ["waybill_no"])
-            self.target.write_batch(batch_id, upserts, deleted, null_rows=wide.where(F.col("waybill_no").isNull()))
-            _maybe_compact(self.target, spark, batch_id, self.compact_every)
-        finally:
-            wide.unpersist()
-            for df in kept:
-                df.unpersist()
-            plan.release()
-
-    def start(self, arrivals: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = arrivals.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
