@@ -138,7 +138,7 @@ class IncrementalReconcile:
 
     def __init__(self, static: TableSet, path: str, comparisons: Sequence[str] = ("freight", "customs"),
                  compact_every: int = COMPACT_EVERY):
-        self.static, self.comparisons, self.compact_every = static, comparisons, compact_every
+        self.static, self.path, self.comparisons, self.compact_every = static, path, comparisons, compact_every
         self.bills = BucketedRows(f"{path}/bills", "waybill_no")
         self.named = BucketedRows(f"{path}/named", "shipment_no")
         self.ledger = BucketedRows(f"{path}/ledger", "shipment_no")
@@ -161,33 +161,31 @@ class IncrementalReconcile:
         self.named.write_batch(batch_id, shipment_links(self.bills.batch(batch.sparkSession, batch_id)))
         self.ledger.write_batch(batch_id, ledger)
 
-    def _rows_with_a_say(self, spark: SparkSession, batch_id: int, kept: list[DataFrame]
-                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _written(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """``rows``, worked out once and read back, so that plans on top of them stay small."""
+        folder = f"{self.path}/steps/batch_id={batch_id}/{name}"
+        rows.coalesce(8).write.mode("overwrite").parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def _rows_with_a_say(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """(waybills that the batch can change, bill rows and ledger rows that decide on them).
 
         A waybill changes with its own rows, and with the rows of any shipment that it names or named
         together with the batch. Rows without a waybill are always worked out again, as one set.
         """
-        def keep(df: DataFrame) -> DataFrame:
-            kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
-            return kept[-1]
-
-        def waybills(*parts: DataFrame) -> DataFrame:
-            rows = reduce(DataFrame.unionByName, [p.select("waybill_no") for p in parts])
-            return keep(rows.where(F.col("waybill_no").isNotNull()).distinct())
-
-        def shipments(*parts: DataFrame) -> DataFrame:
-            rows = reduce(DataFrame.unionByName, [p.select("shipment_no") for p in parts])
-            return keep(rows.where(F.col("shipment_no").isNotNull()).distinct())
+        def keys(column: str, name: str, *parts: DataFrame) -> DataFrame:
+            rows = reduce(DataFrame.unionByName, [p.select(column) for p in parts])
+            return self._written(rows.where(F.col(column).isNotNull()).distinct(), name, batch_id)
 
         new_bills = self.bills.batch(spark, batch_id)
-        touched = waybills(new_bills)
-        moved = shipments(shipment_links(self.bills.with_keys(spark, touched, batch_id)), shipment_links(new_bills),
-                          self.ledger.batch(spark, batch_id))
-        affected = waybills(touched, self.named.with_keys(spark, moved, batch_id))
+        touched = keys("waybill_no", "touched", new_bills)
+        moved = keys("shipment_no", "moved", shipment_links(self.bills.with_keys(spark, touched, batch_id)),
+                     shipment_links(new_bills), self.ledger.batch(spark, batch_id))
+        affected = keys("waybill_no", "affected", touched, self.named.with_keys(spark, moved, batch_id))
         unnamed = self.bills.without_key(spark, batch_id)
-        needed = shipments(shipment_links(self.bills.with_keys(spark, affected, batch_id)), shipment_links(unnamed))
-        deciding = waybills(affected, self.named.with_keys(spark, needed, batch_id))
+        needed = keys("shipment_no", "needed", shipment_links(self.bills.with_keys(spark, affected, batch_id)),
+                      shipment_links(unnamed))
+        deciding = keys("waybill_no", "deciding", affected, self.named.with_keys(spark, needed, batch_id))
         return (affected, self.bills.with_keys(spark, deciding, batch_id).unionByName(unnamed),
                 self.ledger.with_keys(spark, needed, batch_id))
 
@@ -201,32 +199,29 @@ class IncrementalReconcile:
         written = spark.read.parquet(f"{table.path}/batch_id={batch_id}").drop("_kind")
         return (own.join(written.select(key), key, "left_semi").unionByName(before.where(F.col(key).isNull())), written)
 
-    def _merge_weeks(self, plan: ReconciliationPlan, affected: DataFrame, batch_id: int, kept: list[DataFrame]) -> None:
+    def _merge_weeks(self, plan: ReconciliationPlan, affected: DataFrame, batch_id: int) -> None:
         spark = affected.sparkSession
-        shares = week_shares(plan).persist(StorageLevel.MEMORY_AND_DISK)
-        kept.append(shares)
+        shares = self._written(week_shares(plan), "shares", batch_id)
         changed = reduce(DataFrame.unionByName, self._merge(self.shares, shares, affected, batch_id))
-        weeks = changed.select(F.explode("shares.customs_week").alias("customs_week")).distinct().persist()
-        kept.append(weeks)
+        weeks = self._written(changed.select(F.explode("shares.customs_week").alias("customs_week")).distinct(), "weeks",
+                              batch_id)
         every = self.shares.read(spark, upto=batch_id).select(F.inline("shares"))
-        touched = every.join(weeks, "customs_week", "left_semi").unionByName(
-            every.where(F.col("customs_week").isNull()), allowMissingColumns=True)
-        wide = compare_weeks(touched).persist()
-        kept.append(wide)
-        self._merge(self.customs, wide, weeks, batch_id)
+        touched = every.join(weeks, "customs_week", "left_semi").select(*every.columns).unionByName(
+            every.where(F.col("customs_week").isNull()))
+        self._merge(self.customs, self._written(compare_weeks(touched), "customs", batch_id), weeks, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch and bring the comparisons up to date."""
-        spark, kept = batch.sparkSession, [batch.persist(StorageLevel.MEMORY_AND_DISK)]
-        plan = None
+        spark, plan = batch.sparkSession, None
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._store(batch, batch_id)
-            affected, bill_rows, ledger_rows = self._rows_with_a_say(spark, batch_id, kept)
+            affected, bill_rows, ledger_rows = self._rows_with_a_say(spark, batch_id)
             plan = ReconciliationPlan(self.static, check_sides=False, bill_rows=bill_rows, ledger_rows=ledger_rows)
             if "freight" in self.comparisons:
-                self._merge(self.freight, plan.freight_wide, affected, batch_id)
+                self._merge(self.freight, self._written(plan.freight_wide, "freight", batch_id), affected, batch_id)
             if "customs" in self.comparisons:
-                self._merge_weeks(plan, affected, batch_id, kept)
+                self._merge_weeks(plan, affected, batch_id)
             if self.compact_every and batch_id and batch_id % self.compact_every == 0:
                 for rows in (self.bills, self.named, self.ledger):
                     rows.fold(spark, batch_id)
@@ -234,8 +229,7 @@ class IncrementalReconcile:
                     if table.exists(spark):
                         table.compact(spark, batch_id)
         finally:
-            for df in kept:
-                df.unpersist()
+            batch.unpersist()
             if plan is not None:
                 plan.release()
 
