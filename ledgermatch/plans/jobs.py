@@ -46,6 +46,7 @@ from ledgermatch.sources.manifest import source_manifest as manifest_rows
 from ledgermatch.sources.readiness import source_readiness as readiness_rows
 from ledgermatch.sources.sheets import report_unread, sheet_bill_rows, sheet_ledger_rows, with_workbook_files
 from ledgermatch.sources.tables import BILL_LINE_TABLES, TableSet
+from ledgermatch.sources.workbook import workbook_sheets
 
 
 def prepare(spark: SparkSession) -> None:
@@ -336,6 +337,11 @@ def stage_metrics(spark: SparkSession, folder: str, output: str | None = None) -
 
 # -- workbook files ------------------------------------------------------------
 
+def workbook_sheet_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheets of every workbook file in book order, without decoding cells."""
+    return workbook_sheets(tables_of(spark, folder).table("workbook_files"))
+
+
 def workbook_bill_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical bill rows of every carrier layout read from workbook files; logs sources without rows."""
     tables = with_workbook_files(tables_of(spark, folder))
