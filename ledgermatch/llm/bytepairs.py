@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ledgermatch.llm.subwords import REMEMBERED, Chunks, byte_symbols
+from ledgermatch.llm.subwords import byte_symbols
 
 #: How byte-level vocabularies cut a text into words: English endings, letters, digits, the rest, white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -45,16 +45,18 @@ Prefixes = tuple[list[int], int, int]
 
 
 class Remembered(dict):
-    """What ``work`` gives for a key, worked out at its first use."""
+    """What ``work`` gives for a key, worked out at its first use; keys over ``longest`` bytes or letters are not kept."""
 
-    def __init__(self, work: Callable):
+    def __init__(self, work: Callable, most: int = 200_000, longest: int | None = None):
         super().__init__()
-        self.work = work
+        self.work, self.most, self.longest = work, most, longest
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.work(key)
+        value = self.work(key)
+        if self.longest is None or len(key) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -151,7 +153,7 @@ class BytePairs(TokenBytes):
         self.alike, self.unlike = set(), set()
         self.fits = Remembered(self._fits)
         self.heads = Remembered(lambda head: self._grow(head, ([-1], 0, 0)))
-        self.known = Chunks(lambda word: self.word(word.encode("utf-8")))
+        self.known = Remembered(lambda word: self.word(word.encode("utf-8")), most=500_000, longest=64)
 
     def _fits(self, pair: int) -> bool:
         """Whether merging leaves two tokens (first << 32 | second) as they are when their texts stand side by side."""
