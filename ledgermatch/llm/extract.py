@@ -46,6 +46,10 @@ NAMES = dict.fromkeys(
     "widget related recommended footer header masthead comment comments reply replies disqus respond share sharing "
     "social pagination pager toolbar search copyright legal alert contentinfo complementary".split(), 8) | {
     "article": -3, "content": -2, "post": -1, "entry": -2, "story": -3, "main": -3, "body": -1, "text": -1}
+#: Elements around the whole page or article: names of other parts on them tell how the page looks.
+WHOLE = frozenset(["html", "body", "main"])
+#: Words that make a name tell of a state or a subject: has-header, nav-open, category-social.
+STATES = frozenset("has with no without is open opened closed collapsed enabled disabled sticky fixed category tag".split())
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -61,8 +65,10 @@ def _evidence(tag: str, attributes: str) -> float:
     found = ELEMENTS.get(tag, 0)
     if attributes:
         for match in _NAMES.finditer(attributes):
-            words = [w.lower() for w in _PARTS.findall(match[1] or match[2] or match[3] or "")]
-            values = [NAMES[w] for w in words if w in NAMES]
+            names = [[w.lower() for w in _PARTS.findall(name)] for name in (match[1] or match[2] or match[3] or "").split()]
+            values = [NAMES[w] for words in names if STATES.isdisjoint(words) for w in words if w in NAMES]
+            if tag in WHOLE:
+                values = [value for value in values if value < 0]
             if values:
                 found += max(values) if max(values) > 0 else min(values)
         if _HIDDEN.search(attributes):

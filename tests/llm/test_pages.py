@@ -24,6 +24,14 @@ def test_main_text_of_a_full_page():
     assert extract.main_text(PAGE) == "Café & more\n\nFirst part with a link in it.\n\none item\n\ntwo items"
 
 
+def test_names_of_the_whole_page_cost_no_article():
+    for tag, names in (("body", "single right-sidebar"), ("div", "has-header nav-open"), ("article", "post category-social")):
+        page = PAGE.replace("<main>", f'<{tag} class="{names}">').replace("</main>", f"</{tag}>")
+        assert extract.main_text(page) == extract.main_text(PAGE), names
+    page = PAGE.replace("<body>", '<body class="has-comments right-sidebar cookie-notice">')
+    assert extract.main_text(page) == extract.main_text(PAGE)
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>open <b>tags"), (5, "u", "<nav>menu"),
              (5, "u", "<nav>menu"), (6, "u", "<p>" + "long " * 50000)]
