@@ -21,7 +21,6 @@ from ledgermatch.errors import (
     RuleError,
     SchemaMismatchError,
     SourceNotReadyError,
-    UnknownLayoutError,
 )
 
 __all__ = [
@@ -30,5 +29,4 @@ __all__ = [
     "RuleError",
     "SchemaMismatchError",
     "SourceNotReadyError",
-    "UnknownLayoutError",
 ]

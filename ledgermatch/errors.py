@@ -9,10 +9,6 @@ class MissingSourceError(LedgerMatchError):
     """A side of the reconciliation has no chosen source."""
 
 
-class UnknownLayoutError(LedgerMatchError):
-    """A source names a layout that has no header labels."""
-
-
 class SourceNotReadyError(LedgerMatchError):
     """A chosen source cannot be read with its layout's schema."""
 

@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.operators.reconcile import CARRIER, OWN, Comparison
+from ledgermatch.operators.reconcile import CARRIER, OWN
 
 COMPARED_FREIGHT_COLUMNS = ("n_pieces", "unit_price", "chargeable_weight")
 
@@ -127,11 +127,6 @@ def approx_weight_quantiles(master: DataFrame, accuracy: int = 10_000) -> DataFr
                             F.col("_q")[1].alias("q90"), F.col("_q")[2].alias("q99")))
 
 
-def comparison_frame(comparison: Comparison) -> DataFrame:
-    """The annotated joined frame of a comparison (one row per key)."""
-    return comparison.annotate(comparison.joined())
-
-
 # SQL statements of the same rules (DuckDB dialect), used to test the jobs.
 # They read the SQL stages of ``plans.pipeline``.
 DIFF_COLUMN_COUNTS_SQL = "\nunion all\n".join(f"""

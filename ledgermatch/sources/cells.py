@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgermatch.functions.dates import serial_day_date
 from ledgermatch.functions.numbers import plain_decimal
 from ledgermatch.functions.sqltext import sql_plain_decimal
-from ledgermatch.sources.manifest import WB_FAMILY, small_side, source_manifest
+from ledgermatch.sources.manifest import WB_FAMILY, source_manifest
 from ledgermatch.session import sub_dir
 from ledgermatch.sources.tables import TableSet
 
@@ -97,14 +97,14 @@ def locate_header_row(tables: TableSet, _building: bool = False) -> DataFrame:
                               lambda: control_table(tables, "header_rows", locate_header_row(tables, True)))
     labels = xlsx_labels(tables)
     wanted = labels.groupBy("source_id", "path", "sheet").agg(F.count_distinct("label").alias("n_labels"))
-    label_keys = small_side(labels.select("source_id", "path", "sheet", "label").distinct())
+    label_keys = labels.select("source_id", "path", "sheet", "label").distinct()
     strings = tables.sheet_cells.where(F.col("cell_type") == "string").select("path", "sheet", "row_no", "value")
     hits = (strings.join(label_keys, (strings["path"] == label_keys["path"])
                          & (strings["sheet"] == label_keys["sheet"])
                          & (strings["value"] == label_keys["label"]), "inner")
                    .groupBy("source_id", "row_no")
                    .agg(F.count_distinct("label").alias("n_hit")))
-    headers = (hits.join(small_side(wanted.select("source_id", "n_labels")), "source_id")
+    headers = (hits.join(wanted.select("source_id", "n_labels"), "source_id")
                    .where(F.col("n_hit") == F.col("n_labels"))
                    .groupBy("source_id").agg(F.min("row_no").alias("header_row")))
     sources = tables.bill_sources.where(F.col("chosen") & (F.col("file_format") == "xlsx"))
@@ -119,7 +119,7 @@ def header_column_map(tables: TableSet, headers: DataFrame | None = None) -> Dat
         return tables.derived("header_column_map", lambda: control_table(
             tables, "column_map", header_column_map(tables, locate_header_row(tables))))
     labels = xlsx_labels(tables)
-    keys = small_side(
+    keys = (
         headers.where(F.col("header_row").isNotNull())
                .join(labels.select("source_id", "field", "label"), "source_id"))
     strings = tables.sheet_cells.where(F.col("cell_type") == "string").select("path", "sheet", "row_no", "col", "value")
@@ -148,7 +148,7 @@ def bound_region(tables: TableSet, headers: DataFrame | None = None,
                       .join(columns.join(primary_fields, ["source_id", "field"]).select("source_id", "col"),
                             "source_id", "left")
                       .withColumnRenamed("col", "primary_col"))
-    keys = small_side(primary.where(F.col("primary_col").isNotNull()))
+    keys = primary.where(F.col("primary_col").isNotNull())
     cells = tables.sheet_cells.select("path", "sheet", "row_no", "col", "cell_type")
     col_cells = (cells.join(keys, (cells["path"] == keys["path"]) & (cells["sheet"] == keys["sheet"])
                             & (cells["col"] == keys["primary_col"]) & (cells["row_no"] > keys["header_row"]), "inner")
@@ -180,7 +180,7 @@ def infer_column_types(tables: TableSet, region: DataFrame | None = None,
     """
     columns = columns if columns is not None else header_column_map(tables)
     region = region if region is not None else bound_region(tables)
-    keys = small_side(
+    keys = (
         region.where(F.col("first_row").isNotNull())
               .select("source_id", "path", "sheet", "first_row", "last_row")
               .join(columns.select("source_id", "field", "col"), "source_id"))
@@ -213,7 +213,7 @@ def cells_to_bill_lines(tables: TableSet, region: DataFrame | None = None,
     wb_sources = (tables.bill_sources.where(F.col("chosen") & (F.col("file_format") == "xlsx")
                                             & F.col("layout").isin(list(WB_FAMILY)))
                   .select("source_id"))
-    keys = small_side(
+    keys = (
         region.where(F.col("first_row").isNotNull())
               .join(wb_sources, "source_id")
               .select("source_id", "path", "sheet", "first_row", "last_row")

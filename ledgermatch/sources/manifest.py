@@ -15,28 +15,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.errors import MissingSourceError, SchemaMismatchError, UnknownLayoutError
+from ledgermatch.errors import MissingSourceError, SchemaMismatchError
 from ledgermatch.sources.tables import TableSet
 
 CARRIER_LAYOUTS = ("wb", "grt", "jm", "ts", "ddd", "jyd")
 WB_FAMILY = ("wb", "grt", "jm")
 OWN_LAYOUTS = ("ledger",)
 
-# Largest side Spark may broadcast in a join. The planner checks its size
-# estimate against this before planning, and adaptive execution checks the
-# measured size again at run time; larger sides are shuffled instead.
-BROADCAST_THRESHOLD_BYTES = 64 * 1024 * 1024
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A join side expected to be small (a control table, one row per file or field).
-
-    No hint is added: Spark broadcasts it only while its checked size stays
-    under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise, so a
-    manifest that grows past the bound still joins correctly.
-    """
-    return df
-
 
 def chosen_sources(tables: TableSet, layouts: Iterable[str] | None = None) -> DataFrame:
     """Chosen rows of the manifest, optionally of some layouts only."""
@@ -54,7 +39,7 @@ def attach_sources(lines: DataFrame, tables: TableSet, layouts: Iterable[str]) -
     """
     src = chosen_sources(tables, layouts).select(
         "source_id", "layout", F.col("forwarder").alias("_src_forwarder"), "bill_year")
-    return lines.join(small_side(src), "source_id", "inner")
+    return lines.join(src, "source_id", "inner")
 
 
 def layout_fields(tables: TableSet) -> DataFrame:
@@ -116,12 +101,6 @@ def effective_labels(preset: dict[str, str], overrides: list[tuple[str, str]]) -
     return {field: by_label.get(label, label) for field, label in preset.items()}
 
 
-def unknown_layout_sources(tables: TableSet) -> DataFrame:
-    """Chosen sources whose layout has no labels."""
-    known = layout_fields(tables).select("layout").distinct()
-    return chosen_sources(tables).join(known, "layout", "left_anti")
-
-
 def chosen_layouts(tables: TableSet) -> set[str]:
     """Layouts of the chosen sources (a few values, read once per table set)."""
     return tables.derived("chosen_layouts", lambda: {
@@ -147,13 +126,6 @@ def require_sides(tables: TableSet) -> None:
         raise MissingSourceError("no chosen own ledger source")
 
 
-def require_known_layouts(tables: TableSet) -> None:
-    """Fail if a chosen source names a layout without header labels."""
-    bad = [r["source_id"] for r in unknown_layout_sources(tables).select("source_id").limit(20).collect()]
-    if bad:
-        raise UnknownLayoutError(f"sources with an unknown layout: {bad}")
-
-
 # SQL statement of the same rules (DuckDB dialect), used to test the jobs.
 LAYOUT_FIELDS_SQL = "select distinct layout, field, label, position, is_primary from layout_labels"
 

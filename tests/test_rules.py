@@ -137,57 +137,64 @@ def test_shipment_in_two_ledgers_counts_four_times(spark):
 
 # -- comparison ------------------------------------------------------------------
 
-RULES = [("Name", KEY), ("Score", numeric(0.1)), ("No", EXACT)]
+# Made-up pallets, weighed and charged by a warehouse and by its customer.
+PALLET_RULES = [("pallet", KEY), ("weight", numeric(0.5)), ("fee", numeric(0.02)), ("dock", EXACT), ("remark", INFO)]
+SIDES = ("warehouse", "customer")
 
 
-def scores(spark, rows):
-    return spark.createDataFrame(rows, "Name string, Score double, No long")
+def pallets(spark, *rows):
+    return spark.createDataFrame([(*row, None) for row in rows],
+                                 "pallet string, weight double, fee double, dock string, remark string")
 
 
-def test_comparison_within_and_beyond_tolerance(spark):
-    a = scores(spark, [("dock", 2.0, 7), ("gate", 5.0, 7), ("yard", None, 7)])
-    b = scores(spark, [("dock", 2.25, 7), ("gate", 5.05, 7), ("quay", 1.0, 1)])
-    c = Comparison(a, b, RULES, ("A", "B"))
-    assert {r.Name: (r.side, r.summary) for r in c.wide().collect()} == {
-        "dock": ("both", "Score:|2.0 - 2.25| > 0.1"), "gate": ("both", None),
-        "yard": ("A", "A only"), "quay": ("B", "B only")}
-    assert [(r.Name, r.source) for r in c.long().collect()] == [
-        ("dock", "A"), ("dock", "B"), ("gate", "A"), ("gate", "B"), ("quay", "B"), ("yard", "A")]
+def summaries(comparison):
+    return {r.pallet: (r.side, r.summary) for r in comparison.wide().collect()}
 
 
-def test_missing_value_on_one_side_is_no_difference(spark):
-    a = scores(spark, [("x", 1.0, None)])
-    b = scores(spark, [("x", None, 2)])
-    row = Comparison(a, b, RULES, ("A", "B")).wide().first()
-    assert row.side == "both" and row.summary is None
+def test_each_column_has_its_own_tolerance(spark):
+    ours = pallets(spark, ("light", 80.0, 3.0, "north"), ("heavy", 410.0, 12.5, "north"), ("lost", 95.0, 3.5, "south"),
+                   ("moved", 60.0, 2.25, "north"))
+    theirs = pallets(spark, ("light", 80.5, 3.015625, "north"), ("heavy", 411.0, 12.75, "north"), ("moved", 60.0, 2.25, "south"),
+                     ("extra", 70.0, 2.5, "south"))
+    comparison = Comparison(ours, theirs, PALLET_RULES, SIDES)
+    assert summaries(comparison) == {
+        "light": ("both", None),  # half a kilogram apart is still within the tolerance
+        "heavy": ("both", "weight:|410.0 - 411.0| > 0.5;fee:|12.5 - 12.75| > 0.02"),
+        "moved": ("both", "dock:north != south"),
+        "lost": ("warehouse", "warehouse only"), "extra": ("customer", "customer only")}
+    assert [(r.pallet, r.source) for r in comparison.long().collect()] == [
+        ("extra", "customer"), ("heavy", "customer"), ("heavy", "warehouse"), ("light", "customer"), ("light", "warehouse"),
+        ("lost", "warehouse"), ("moved", "customer"), ("moved", "warehouse")]
 
 
-def test_null_keys_stay_alone_and_take_the_right_name(spark):
-    a = scores(spark, [(None, 1.0, 1), (None, 2.0, 2)])
-    b = scores(spark, [(None, 1.0, 1)])
-    c = Comparison(a, b, RULES, ("A", "B"))
-    wide = c.wide().collect()
-    assert len(wide) == 3 and {r.side for r in wide} == {"B"}
-    assert {r.summary for r in c.long().collect()} == {None}
+def test_what_one_side_did_not_record_is_no_difference(spark):
+    ours, theirs = pallets(spark, ("p", 55.0, None, None)), pallets(spark, ("p", None, 2.0, "north"))
+    assert summaries(Comparison(ours, theirs, PALLET_RULES, SIDES)) == {"p": ("both", None)}
+
+
+def test_pallets_without_a_number_stay_alone_and_take_the_right_name(spark):
+    ours = pallets(spark, (None, 10.0, 1.0, "north"), (None, 20.0, 2.0, "north"))
+    comparison = Comparison(ours, pallets(spark, (None, 10.0, 1.0, "north")), PALLET_RULES, SIDES)
+    assert [r.side for r in comparison.wide().collect()] == ["customer"] * 3
+    assert {r.summary for r in comparison.long().collect()} == {None}
 
 
 def test_self_comparison_has_no_summary_and_swap_swaps_names(spark):
-    a = scores(spark, [("x", 1.0, 1), ("y", 2.0, 2)])
-    b = scores(spark, [("x", 1.5, 1), ("z", 2.0, 2)])
-    assert {r.summary for r in Comparison(a, a, RULES, ("A", "B")).wide().collect()} == {None}
-    one = {r.Name: r.side for r in Comparison(a, b, RULES, ("A", "B")).wide().collect()}
-    two = {r.Name: r.side for r in Comparison(b, a, RULES, ("B", "A")).wide().collect()}
-    assert one == two
+    ours = pallets(spark, ("a", 10.0, 1.0, "north"), ("b", 20.0, 2.0, "north"))
+    theirs = pallets(spark, ("a", 15.0, 1.0, "north"), ("c", 20.0, 2.0, "south"))
+    assert {summary for _, summary in summaries(Comparison(ours, ours, PALLET_RULES, SIDES)).values()} == {None}
+    sides = [{pallet: side for pallet, (side, _) in summaries(Comparison(*tables, PALLET_RULES, names)).items()}
+             for tables, names in (((ours, theirs), SIDES), ((theirs, ours), SIDES[::-1]))]
+    assert sides[0] == sides[1] == {"a": "both", "b": "warehouse", "c": "customer"}
 
 
 def test_rule_checks(spark):
-    a = scores(spark, [("x", 1.0, 1)])
-    with pytest.raises(RuleError):
-        Comparison(a, a, [("Name", KEY), ("Score", KEY), ("No", EXACT)])
-    with pytest.raises(RuleError):
-        Comparison(a, a, [("Name", INFO), ("Score", EXACT), ("No", EXACT)])
+    table = pallets(spark, ("a", 10.0, 1.0, "north"))
+    for kinds in ((KEY, KEY, EXACT, EXACT, INFO), (INFO, EXACT, EXACT, EXACT, INFO)):  # two keys, none
+        with pytest.raises(RuleError):
+            Comparison(table, table, list(zip(table.columns, kinds)))
     with pytest.raises(SchemaMismatchError):
-        Comparison(a, a.drop("No"), RULES)
+        Comparison(table, table.drop("dock"), PALLET_RULES)
 
 
 @pytest.mark.parametrize("x,text", [(250.0, "250.0"), (3.75, "3.75"), (1e7, "10000000.0"), (0.0005, "0.0005"),
