@@ -1,4 +1,4 @@
-"""Per-waybill difference report over the freight and customs long results."""
+"""Per-waybill difference report over the freight and customs comparisons."""
 
 from __future__ import annotations
 
@@ -15,11 +15,12 @@ def estimated_freight(unit_price, weight):
     return F.col(unit_price) * F.col(weight)
 
 
-def difference_report(freight_long: DataFrame, customs_long: DataFrame) -> DataFrame:
+def difference_report(freight_long: DataFrame, customs_waybills: DataFrame) -> DataFrame:
     """Waybill rows where the freight or the customs comparison found a difference.
 
-    Each customs row is repeated for every waybill of its week (its fee is not
-    allocated), then matched with the freight rows on (waybill, source). Rows
+    ``customs_waybills`` holds (waybill_no, source, amount, summary), each customs
+    row once for every waybill of its week (its fee is not allocated). It is
+    matched with the freight rows on (waybill, source). Rows
     without a freight match keep the freight columns null, waybill and source
     included. Freight rows with a null waybill never match and are joined
     apart.
@@ -27,11 +28,11 @@ def difference_report(freight_long: DataFrame, customs_long: DataFrame) -> DataF
     f = freight_long.select(
         "forwarder", "waybill_no", "source", "ship_date", "shipment_nos", "warehouse_code", "unit_price",
         "n_pieces", "chargeable_weight", F.col("summary").alias("freight_diff"))
-    c = (customs_long.where(F.col("waybill_nos").isNotNull())
-                     .select(F.explode(F.split("waybill_nos", ",")).alias("_c_waybill"),
-                             F.col("source").alias("_c_source"),
-                             F.col("amount").alias("customs_fee"),
-                             F.col("summary").alias("customs_diff")))
+    # a waybill text that names several, with commas, counts for each
+    c = customs_waybills.select(F.explode(F.split("waybill_no", ",")).alias("_c_waybill"),
+                                F.col("source").alias("_c_source"),
+                                F.col("amount").alias("customs_fee"),
+                                F.col("summary").alias("customs_diff"))
     keyed = f.where(F.col("waybill_no").isNotNull())
     matched = keyed.join(c, (keyed["waybill_no"] == c["_c_waybill"]) & (keyed["source"] == c["_c_source"]), "full")
     null_rows = (f.where(F.col("waybill_no").isNull())

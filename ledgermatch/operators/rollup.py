@@ -4,9 +4,9 @@
 * customs: one row per customs week on each side.
 
 "First" picks follow the row order (source, first row number) of the inputs.
-Joined lists of waybills or shipments are built in two aggregation steps
-(distinct pairs first), so a hot customs week holding a large share of rows is
-reduced to its distinct waybills before one task builds its text.
+Lists of shipments are built in two aggregation steps (distinct pairs first). The
+waybills of a customs week stay a table of (week, waybill) pairs, from which the
+week's row follows; their text is built only where it is written out.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.aggregates import distinct_in_order, first_non_null, rollup_with_list
+from ledgermatch.functions.aggregates import first_non_null, rollup_with_list
 from ledgermatch.functions.sqltext import sql_first, sql_seq
-from ledgermatch.operators.linking import left_join_on_key
 from ledgermatch.operators.normalise import CUSTOMS, FREIGHT
 from ledgermatch.operators.validate import CUSTOMS_SPEC, FREIGHT_SPEC, seq_key
 
 FREIGHT_COLUMNS = FREIGHT_SPEC.names
 CUSTOMS_COLUMNS = CUSTOMS_SPEC.names
 
+#: Longest text of a week's waybills; one task holds it whole.
+MAX_LIST_CHARS = 1 << 28
+
 
 def _order():
     return ["source_id", seq_key("first_seq_no")]
@@ -51,35 +53,76 @@ def freight_own_side(patched_shipments: DataFrame) -> DataFrame:
 
 def left_join_null_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Join two one-row-per-key results on ``key``, null key matching null key."""
-    return left.join(right, left[key].eqNullSafe(right[key]), "left").drop(right[key])
+    right = right.withColumnRenamed(key, "_right_key")
+    return left.join(right, F.col(key).eqNullSafe(F.col("_right_key")), "left").drop("_right_key")
 
 
-def customs_bill_side(patched_bills: DataFrame) -> DataFrame:
-    """Carrier customs charges, one row per customs week, with the week's waybills.
+def _week_waybills(rows: DataFrame, amount: str, charged) -> DataFrame:
+    """One row per customs week and waybill, with what the waybill adds to the week.
 
-    The amount is the first customs price of the week; ``waybill_nos`` lists the
-    distinct waybills of all bill rows of the (non-null) week, null when one of
-    them is null, and null for the null week.
+    ``place`` is the pair's first row; ``forwarder`` and ``amount`` hold the first value of the rows that
+    are ``charged``, with its place, and ``charged`` tells whether there are such rows.
     """
-    order = _order()
-    main = (patched_bills.where(F.col("charge_type") == CUSTOMS)
-                         .groupBy("customs_week")
-                         .agg(first_non_null("forwarder", order).alias("forwarder"),
-                              first_non_null("unit_price", order).alias("amount")))
-    ordered = (patched_bills.where(F.col("customs_week").isNotNull())
-                            .withColumn("_seq", seq_key("first_seq_no")))
-    lists = distinct_in_order(ordered, ["customs_week"], "waybill_no", ["source_id", "_seq"], "waybill_nos",
-                              null_if_any_null=True)
-    return left_join_on_key(main, lists, "customs_week").select(*CUSTOMS_COLUMNS)
-
-
-def customs_own_side(patched_shipments: DataFrame) -> DataFrame:
-    """Own shipments, one row per customs week (null week is one group)."""
-    ordered = (patched_shipments.withColumn("_seq", seq_key("first_seq_no"))
-                                .withColumnRenamed("customs_fee", "amount"))
-    return rollup_with_list(ordered, ["customs_week"], "waybill_no", ["source_id", "_seq"],
-                            firsts=["forwarder", "amount"], sums=[], list_out="waybill_nos",
-                            null_if_any_null=True).select(*CUSTOMS_COLUMNS)
+    place = [F.col("source_id"), seq_key("first_seq_no").alias("seq_no")]
+
+    def first(c: str):
+        return F.min(F.when(charged & F.col(c).isNotNull(), F.struct(*place, F.col(c).alias("value"))))
+
+    return (rows.groupBy("customs_week", "waybill_no")
+                .agg(F.min(F.struct(*place)).alias("place"), F.max(charged).alias("charged"),
+                     first("forwarder").alias("forwarder"), first(amount).alias("amount")))
+
+
+def customs_bill_waybills(patched_bills: DataFrame) -> DataFrame:
+    """The waybills of each customs week on carrier bills; only customs charges give amounts."""
+    return _week_waybills(patched_bills, "unit_price", F.col("charge_type").eqNullSafe(CUSTOMS))
+
+
+def customs_own_waybills(patched_shipments: DataFrame) -> DataFrame:
+    """The waybills of each customs week in the own ledgers."""
+    return _week_waybills(patched_shipments, "customs_fee", F.lit(True))
+
+
+def customs_weeks(pairs: DataFrame, list_null_week: bool) -> DataFrame:
+    """One row per charged customs week: forwarder, amount and the length of its list of waybills.
+
+    ``list_chars`` is null for weeks without a list: those with a null waybill, and the null week unless
+    ``list_null_week``.
+    """
+    complete = F.count_if(F.col("waybill_no").isNull()) == 0
+    if not list_null_week:
+        complete &= F.col("customs_week").isNotNull()
+    return (pairs.groupBy("customs_week")
+                 .agg(F.min("forwarder")["value"].alias("forwarder"), F.min("amount")["value"].alias("amount"),
+                      F.when(complete, F.sum(F.length("waybill_no") + 1)).alias("list_chars"),
+                      F.max("charged").alias("_charged"))
+                 .where("_charged").drop("_charged"))
+
+
+def listed_waybills(pairs: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The pairs of all weeks that have a list of waybills, with the columns of their week."""
+    listed = weeks.where(F.col("list_chars").isNotNull()).withColumnRenamed("customs_week", "_week")
+    return (pairs.select("customs_week", "waybill_no", "place")
+                 .join(listed, F.col("customs_week").eqNullSafe(F.col("_week"))).drop("_week"))
+
+
+def waybill_texts(pairs: DataFrame, weeks: DataFrame) -> DataFrame:
+    """(customs_week, waybill_nos): the distinct waybills of each week as one text, by first row.
+
+    Fails, naming the week, where the text would be longer than ``MAX_LIST_CHARS``.
+    """
+    too_long = F.raise_error(F.format_string(
+        f"the waybills of customs week %s take %d characters, more than the {MAX_LIST_CHARS} of one text",
+        "customs_week", "list_chars"))
+    waybill = F.when(F.col("list_chars") > MAX_LIST_CHARS, too_long).otherwise(F.col("waybill_no"))
+    items = F.array_sort(F.collect_list(F.struct("place", waybill.alias("waybill_no"))))
+    return (listed_waybills(pairs, weeks).groupBy("customs_week")
+            .agg(F.array_join(F.transform(items, lambda x: x["waybill_no"]), ",").alias("waybill_nos")))
+
+
+def with_waybill_texts(pairs: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The rows of a customs side as written out: each week with the text of its waybills."""
+    return left_join_null_safe(weeks, waybill_texts(pairs, weeks), "customs_week").select(*CUSTOMS_COLUMNS)
 
 
 # SQL statements of the same rules (DuckDB dialect), used to test the jobs.

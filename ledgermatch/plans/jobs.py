@@ -22,6 +22,7 @@ from ledgermatch.operators import changes as ch
 from ledgermatch.operators import graph as gr
 from ledgermatch.operators import normalise as nz
 from ledgermatch.operators import outliers as ol
+from ledgermatch.operators import payments as pay
 from ledgermatch.operators.reconcile import CARRIER, FREIGHT_AUDIT_RULES, OWN, Comparison, comparison_sql
 from ledgermatch.operators.validate import validate_bills, validate_shipments
 from ledgermatch.plans.pipeline import (
@@ -237,6 +238,26 @@ def difference_report(spark: SparkSession, folder: str) -> DataFrame:
     return plan_of(spark, folder).difference_report()
 
 
+# -- payments and costs --------------------------------------------------------
+
+def bill_payment_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bill source, the amounts that can be paid and those in dispute."""
+    plan = plan_of(spark, folder)
+    return pay.bill_payment_split(plan.patched_bills, plan.freight_wide, plan.customs_wide, plan.tables.bill_sources)
+
+
+def shipment_landed_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shipment's share of what carriers bill for its waybill."""
+    plan = plan_of(spark, folder)
+    return pay.shipment_landed_cost(au.shipment_master(plan.tables), plan.relation, plan.bills_validated)
+
+
+def consignment_group_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier and own freight per group of waybills connected through shared shipments."""
+    plan = plan_of(spark, folder)
+    return pay.consignment_group_reconcile(gr.waybill_groups(plan.bills_validated), plan.freight_carrier,
+                                           au.shipment_master(plan.tables), plan.bills_validated)
+
 
 # -- whole run and outputs ---------------------------------------------------
 
@@ -453,7 +474,7 @@ def waybill_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customs_week_fee_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     plan = plan_of(spark, folder)
-    return au.customs_week_fee_conflicts(plan.patched_shipments, plan.customs_own)
+    return au.customs_week_fee_conflicts(plan.patched_shipments, plan.customs_own_weeks)
 
 
 # -- reports over the comparison ---------------------------------------------
@@ -565,6 +586,9 @@ UNBILLED_SHIPMENTS_SQL = with_ctes(PIPELINE_CTES + [("shipment_master", au.SHIPM
                                    au.UNBILLED_SHIPMENTS_SQL)
 UNBILLED_SHIPMENT_VALUE_SQL = with_ctes(PIPELINE_CTES + [("shipment_master", au.SHIPMENT_MASTER_SQL)],
                                         au.UNBILLED_SHIPMENT_VALUE_SQL)
+BILL_PAYMENT_SPLIT_SQL = pipeline_sql(f"select * from ({pay.BILL_PAYMENT_SPLIT_SQL})")
+SHIPMENT_LANDED_COST_SQL = with_ctes(PIPELINE_CTES + [("shipment_master", au.SHIPMENT_MASTER_SQL)],
+                                     f"select * from ({pay.SHIPMENT_LANDED_COST_SQL})")
 
 
 def _stage_over(stage: str, shadows: list[tuple[str, str]]) -> str:

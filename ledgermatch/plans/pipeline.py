@@ -8,7 +8,7 @@
       ─► comparisons (wide and long) ─► difference report
 
 Nothing runs until a result is written or collected. Stages read by several
-branches (validated bills and shipments, the relation, the patched sides, the
+branches (validated bills and shipments, the relation, patched shipments, the
 roll-ups and the comparisons) are persisted (memory, spilling to disk): each
 branch prunes other columns, so without it every branch would re-scan and
 re-shuffle the inputs. Lost cached blocks are recomputed from lineage.
@@ -64,10 +64,14 @@ from ledgermatch.operators.rollup import (
     CUSTOMS_OWN_SQL,
     FREIGHT_CARRIER_SQL,
     FREIGHT_OWN_SQL,
-    customs_bill_side,
-    customs_own_side,
+    customs_bill_waybills,
+    customs_own_waybills,
+    customs_weeks,
     freight_bill_side,
     freight_own_side,
+    listed_waybills,
+    waybill_texts,
+    with_waybill_texts,
 )
 from ledgermatch.operators.validate import (
     VALIDATED_BILLS_SQL,
@@ -204,7 +208,7 @@ class ReconciliationPlan:
 
     @cached_property
     def patched_bills(self) -> DataFrame:
-        return self._shared("patched_bills", patch_bills(self.bills_validated, self.relation))
+        return patch_bills(self.bills_validated, self.relation)
 
     @cached_property
     def patched_shipments(self) -> DataFrame:
@@ -220,13 +224,34 @@ class ReconciliationPlan:
     def freight_own(self) -> DataFrame:
         return self._shared("freight_own", freight_own_side(self.patched_shipments))
 
+    @cached_property
+    def customs_carrier_waybills(self) -> DataFrame:
+        return self._shared("customs_carrier_waybills", customs_bill_waybills(self.patched_bills))
+
+    @cached_property
+    def customs_own_waybills(self) -> DataFrame:
+        return self._shared("customs_own_waybills", customs_own_waybills(self.patched_shipments))
+
+    @cached_property
+    def customs_carrier_weeks(self) -> DataFrame:
+        return self._shared("customs_carrier", customs_weeks(self.customs_carrier_waybills, list_null_week=False))
+
+    @cached_property
+    def customs_own_weeks(self) -> DataFrame:
+        return self._shared("customs_own", customs_weeks(self.customs_own_waybills, list_null_week=True))
+
     @cached_property
     def customs_carrier(self) -> DataFrame:
-        return self._shared("customs_carrier", customs_bill_side(self.patched_bills))
+        return with_waybill_texts(self.customs_carrier_waybills, self.customs_carrier_weeks)
 
     @cached_property
     def customs_own(self) -> DataFrame:
-        return self._shared("customs_own", customs_own_side(self.patched_shipments))
+        return with_waybill_texts(self.customs_own_waybills, self.customs_own_weeks)
+
+    def _customs_sides(self) -> list[tuple[str, DataFrame, DataFrame]]:
+        """(name, pairs, weeks) of both sides."""
+        return [(self.names[0], self.customs_carrier_waybills, self.customs_carrier_weeks),
+                (self.names[1], self.customs_own_waybills, self.customs_own_weeks)]
 
     # -- comparisons -------------------------------------------------------
 
@@ -236,7 +261,10 @@ class ReconciliationPlan:
 
     @cached_property
     def customs_comparison(self) -> Comparison:
-        return Comparison(self.customs_carrier, self.customs_own, CUSTOMS_RULES, self.names)
+        """Compares the weeks without the texts of their waybills, which only written results need."""
+        rules = [(column, rule) for column, rule in CUSTOMS_RULES if column != "waybill_nos"]
+        sides = [weeks.drop("list_chars") for _, _, weeks in self._customs_sides()]
+        return Comparison(*sides, rules, self.names)
 
     @cached_property
     def freight_annotated(self) -> DataFrame:
@@ -260,7 +288,24 @@ class ReconciliationPlan:
         return self.freight_comparison.long(self.freight_annotated, sort)
 
     def customs_long(self, sort: bool = True) -> DataFrame:
-        return self.customs_comparison.long(self.customs_annotated, sort)
+        texts = reduce(DataFrame.unionByName, [
+            waybill_texts(pairs, weeks).select(F.col("customs_week").alias("_week"), "waybill_nos",
+                                               F.lit(name).alias("_source"))
+            for name, pairs, weeks in self._customs_sides()])
+        rows = self.customs_comparison.long(self.customs_annotated, sort=False)
+        rows = (rows.join(texts, rows["customs_week"].eqNullSafe(texts["_week"]) & (rows["source"] == texts["_source"]),
+                          "left").select(*[column for column, _ in CUSTOMS_RULES], "source", "summary"))
+        return rows.orderBy(F.col("customs_week").asc_nulls_first(), "source") if sort else rows
+
+    def customs_waybills(self) -> DataFrame:
+        """(waybill_no, source, amount, summary): each customs long row once for every waybill of its week."""
+        pairs = reduce(DataFrame.unionByName, [
+            listed_waybills(pairs, weeks).select("waybill_no", F.col("customs_week").alias("_week"),
+                                                 F.lit(name).alias("_source"))
+            for name, pairs, weeks in self._customs_sides()])
+        rows = self.customs_comparison.long(self.customs_annotated, sort=False)
+        return (pairs.join(rows, rows["customs_week"].eqNullSafe(pairs["_week"]) & (rows["source"] == pairs["_source"]))
+                     .select("waybill_no", "source", "amount", "summary"))
 
     @cached_property
     def audit_comparison(self) -> Comparison:
@@ -270,7 +315,7 @@ class ReconciliationPlan:
     # -- reports -----------------------------------------------------------
 
     def difference_report(self) -> DataFrame:
-        return difference_report(self.freight_long(sort=False), self.customs_long(sort=False))
+        return difference_report(self.freight_long(sort=False), self.customs_waybills())
 
     def combined_long(self) -> DataFrame:
         """Freight long rows (report 'freight') and customs long rows (report 'customs'), in no order."""

@@ -83,6 +83,8 @@ REPORT_CASES = [
     ("monthly_freight_spend", "MONTHLY_FREIGHT_SPEND_SQL", False),
     ("warehouse_rate_card", "WAREHOUSE_RATE_CARD_SQL", False),
     ("top_freight_overcharges", "TOP_FREIGHT_OVERCHARGES_SQL", True),
+    ("bill_payment_split", "BILL_PAYMENT_SPLIT_SQL", False),
+    ("shipment_landed_cost", "SHIPMENT_LANDED_COST_SQL", False),
     ("run_reconciliation", "RUN_RECONCILIATION_SQL", True),
     ("export_reconciliation", "EXPORT_RECONCILIATION_SQL", True),
     ("export_wide_results", "EXPORT_WIDE_RESULTS_SQL", False),
