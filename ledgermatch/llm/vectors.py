@@ -1,14 +1,14 @@
-"""Near-duplicate embeddings: all pairs of a label, or sorted projection passes where a label is too large for that.
-
-Comparing all pairs takes a copy of each vector for every ``BLOCK`` vectors of
-its label. Where passes take fewer copies, they are used instead. In each pass
-every vector gets a code: the signs of its projections on random directions, one
-after the other. Similar vectors share most signs, so after sorting by code they
-stand close together; each vector is compared with the next ``WINDOW`` ones of
-its label, and pairs that are similar enough are joined. Other directions in
-other passes bring together what one pass parts. The number of passes follows
-from how closely a label's vectors lie around some of them, measured over the
-whole label: the more neighbours, the more of them stand between a pair.
+"""Near-duplicate embeddings by sorted projection passes.
+
+In each pass every vector gets a code: the signs of its projections on random
+directions, one after the other. Similar vectors share most signs, so after
+sorting by code they stand close together; each vector is compared with the next
+``WINDOW`` ones of its label, and pairs that are similar enough are joined. Other
+directions in other passes bring together what one pass parts. The more of a
+label's vectors lie close around one, the more stand between a pair and the more
+passes it takes: labels of up to ``SMALL`` vectors get as many as crowded ones
+need, in larger ones the crowding is measured over the whole label. Only where
+that asks for more comparisons than there are pairs are all pairs compared.
 
 Equal vectors are one *node* and meet only once. Within each component found,
 the links are then counted exactly, in blocks of bounded size.
@@ -34,6 +34,8 @@ MISSED = 1e-4
 BLOCK = 2000
 #: Vectors around which the density of large labels is measured, and how many of a label speak for it alone.
 PROBES, OWN_PROBES = 500, 20
+#: Labels of up to so many vectors are taken to lie around one direction at a mean cosine of CROWDED.
+SMALL, CROWDED = 4000, 0.9
 _SIGNS, _ANGLES = 63, 256
 
 
@@ -44,6 +46,14 @@ def passes_for(vectors: int, limit: float) -> int:
     return max(2, math.ceil(math.log(MISSED) / math.log1p(-min(meets, 0.99))))
 
 
+def crowded_passes(vectors, limit: float):
+    """Passes for a column of numbers of vectors whose mean cosine is ``CROWDED``."""
+    # seen from their common direction, a pair at the limit stands at a wider angle
+    half_angle = math.asin(min(1.0, math.sqrt((1 - limit) / 2 / (1 - CROWDED))))
+    meets = F.pow(F.lit(1 - 2 * half_angle / math.pi), F.greatest(F.lit(1.0), F.log2(vectors / WINDOW)))
+    return F.greatest(F.lit(2), F.ceil(math.log(MISSED) / F.log1p(-F.least(meets, F.lit(0.99))))).cast("int")
+
+
 def unit_rows(vectors: pd.Series) -> np.ndarray:
     """Vectors of one length as rows of length 1 in double precision."""
     rows = np.stack(vectors.to_numpy()).astype(np.float64)
@@ -121,25 +131,30 @@ def _measured_passes(nodes: DataFrame, sizes: dict[int, int], limit: float, seed
         measured[kind] = meeting_chance(around[:, :_ANGLES], limit), around[:, _ANGLES] - 1
     every = tuple(np.concatenate(x) for x in zip(*measured.values()))
     return {kind: max(passes_for(size, limit), passes_after(
-                *(measured[kind] if len(probes.get(kind, ())) >= OWN_PROBES else every), size // BLOCK + 1))
+                *(measured[kind] if len(probes.get(kind, ())) >= OWN_PROBES else every), size // WINDOW + 1))
             for kind, size in sizes.items()}
 
 
 def _links(nodes: DataFrame, limit: float, seed: int) -> DataFrame:
     """Links (a, b) that join similar nodes."""
     nodes = nodes.withColumn("kind", F.xxhash64("label", F.size("vector")))
-    sizes = nodes.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 2 * BLOCK)
-    large = {r["kind"]: r["n"] for r in sizes.toLocalIterator() if r["n"] > BLOCK * passes_for(r["n"], limit)}
+    sizes = nodes.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    small = (nodes.join(sizes.where(F.col("n").between(2, SMALL)), "kind")
+                  .withColumn("passes", crowded_passes(F.col("n"), limit)).drop("n"))
+    large = {r["kind"]: r["n"] for r in sizes.where(F.col("n") > SMALL).toLocalIterator()}
     if not large:
-        return _compared_links(nodes, limit)
+        return _passed_links(small, limit, seed)
 
     def listed(passes: dict[int, int]) -> DataFrame:
         return F.broadcast(nodes.sparkSession.createDataFrame(list(passes.items()), "kind long, passes int"))
 
     passes = _measured_passes(nodes.join(listed(large), "kind", "left_semi"), large, limit, seed)
-    passes = {kind: n for kind, n in passes.items() if large[kind] > BLOCK * n}
-    return (_compared_links(nodes.join(listed(passes), "kind", "left_anti"), limit)
-            .unionByName(_passed_links(nodes.join(listed(passes), "kind"), limit, seed)))
+    dense = {kind: n for kind, n in passes.items() if 2 * WINDOW * n > large[kind]}
+    passes = {kind: n for kind, n in passes.items() if kind not in dense}
+    links = _passed_links(small.unionByName(nodes.join(listed(passes), "kind").select(*small.columns)), limit, seed)
+    if not dense:
+        return links
+    return links.unionByName(_compared_links(nodes.join(listed(dense), "kind", "left_semi"), limit))
 
 
 def _compared_links(nodes: DataFrame, limit: float) -> DataFrame:

@@ -104,8 +104,8 @@ def test_lone_pairs_among_vectors_of_a_common_direction(spark, monkeypatch):
     want = {i: i for i in range(3000)} | {3000 + i: i for i in range(150)}
     table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)],
                                   "vec_id long, embedding array<double>, label int")
-    for block in (vectors.BLOCK, 20):  # all pairs, then passes
-        monkeypatch.setattr(vectors, "BLOCK", block)
+    for small in (vectors.SMALL, 20):  # taken to be crowded, then measured
+        monkeypatch.setattr(vectors, "SMALL", small)
         got = {r["vec_id"]: r["component_id"] for r in vectors.group_similar_vectors(table).collect()}
         assert got == want
 
