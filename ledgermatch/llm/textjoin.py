@@ -228,6 +228,18 @@ def _summary(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, node long, size long, gram boolean")
 
 
+def common_grams(counts: DataFrame, most: int = COMMON) -> np.ndarray:
+    """The ``most`` n-grams with the largest sums of their counts (gram, n), from the rarest to the most frequent.
+
+    They are sorted in ranges and read from the first range on, so the driver gets about as many rows as it
+    keeps. ``orderBy`` with ``limit`` would bring it that many from every task.
+    """
+    found = (counts.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= _LEAST_COMMON)
+             .repartitionByRange(F.desc("n"), "gram").sortWithinPartitions(F.desc("n"), "gram").take(most))
+    gram, n = np.array(found, np.int64).reshape(-1, 2).T
+    return gram[np.lexsort((gram, n))].view(np.uint64)
+
+
 def _clusters(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
     """(cluster, node): sets that may be similar to another of their cluster."""
     order = Order(common)
@@ -285,10 +297,9 @@ def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     work_dir(docs.sparkSession)
     summary = _summary(docs, words, percent).checkpoint()
-    found = (summary.where("gram").groupBy("node").agg(F.sum("size").alias("n")).where(F.col("n") >= _LEAST_COMMON)
-             .orderBy(F.desc("n"), "node").limit(COMMON).toPandas().sort_values(["n", "node"]))
+    found = common_grams(summary.where("gram").select(F.col("node").alias("gram"), F.col("size").alias("n")))
     nodes = summary.where("not gram").select("doc_id", "node", "size")
-    clusters = _clusters(docs, found["node"].to_numpy(np.int64).view(np.uint64), words, percent).checkpoint()
+    clusters = _clusters(docs, found, words, percent).checkpoint()
     # one document of each node brings the text
     bearers = (nodes.groupBy("node").agg(F.min("doc_id").alias("_id")).join(clusters.select("node").distinct(), "node"))
     texts = (docs.select(F.col("doc_id").alias("_id"), "text").join(bearers, "_id")
