@@ -114,3 +114,20 @@ def test_empty_tables(spark):
     assert textjoin.group_similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.group_similar_vectors(none).count() == 0
+
+
+def test_only_the_first_range_of_common_ngrams_reaches_the_driver(spark):
+    counts = spark.range(40_000).selectExpr("id % 20000 AS gram", "4 + id % 50 AS n")  # every n-gram stands there twice
+    context, setting = spark.sparkContext, "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    context.setJobGroup("common n-grams", "common n-grams")
+    try:
+        found = textjoin.common_grams(counts, 100)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.unset(setting)
+    assert found.tolist() == [49 + 50 * k for k in range(100)]
+    status = context.statusTracker()
+    last = status.getJobInfo(max(status.getJobIdsForGroup("common n-grams")))
+    assert status.getStageInfo(max(last.stageIds)).numTasks == 1
+    assert textjoin.common_grams(counts.where("false")).tolist() == []
