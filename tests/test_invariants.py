@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from compare import spark_rows
 from conftest import data_folder
+from ledgermatch.operators.validate import validate_shipments
 from ledgermatch.plans import jobs
 
 
@@ -32,3 +33,14 @@ def test_long_rows_are_both_sides(spark):
     wide = plan.freight_wide
     assert wide.where("side = 'both' and summary is null").count() + \
         wide.where("summary is not null").count() == wide.count()
+
+
+def test_validation_shuffles_each_row_once_before_any_aggregate(spark):
+    rows = spark.createDataFrame([(1, "S1", "W1", None, None, 1.0, 2.0, 3.0, None, 5), (1, "S1", None, None, "A", 1.0, 2.0, 4.0, 9.0, 2)],
+                                 "source_id long, shipment_no string, customs_week string, ship_date date, warehouse_code string, "
+                                 "n_pieces double, chargeable_weight double, unit_price double, customs_fee double, seq_no int")
+    valid = validate_shipments(rows)
+    steps = valid._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffles = [k for k, step in enumerate(steps) if "Exchange" in step]
+    assert len(shuffles) == 1 and not any("Aggregate" in step for step in steps[shuffles[0]:])
+    assert [tuple(r) for r in valid.collect()] == [(1, "S1", "W1", None, "A", 2.0, 4.0, 4.0, 9.0, 2)]
