@@ -6,6 +6,8 @@ from compare import spark_rows
 from conftest import data_folder
 from ledgermatch.operators.validate import validate_shipments
 from ledgermatch.plans import jobs
+from ledgermatch.plans.pipeline import ReconciliationPlan
+from ledgermatch.sources.tables import TableSet
 
 
 def test_results_do_not_depend_on_partitioning(spark):
@@ -44,3 +46,13 @@ def test_validation_shuffles_each_row_once_before_any_aggregate(spark):
     shuffles = [k for k, step in enumerate(steps) if "Exchange" in step]
     assert len(shuffles) == 1 and not any("Aggregate" in step for step in steps[shuffles[0]:])
     assert [tuple(r) for r in valid.collect()] == [(1, "S1", "W1", None, "A", 2.0, 4.0, 4.0, 9.0, 2)]
+
+
+def test_stages_of_a_plan_released_with_another_are_freed_with_it(spark):
+    tables = TableSet(spark, data_folder("sf0.001"))
+    main = ReconciliationPlan(tables)
+    other = ReconciliationPlan(tables, released_with=main)
+    rows = other.shipments_validated
+    assert rows.is_cached
+    main.release()
+    assert not rows.is_cached
