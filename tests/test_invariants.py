@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from compare import spark_rows
 from conftest import data_folder
+from ledgermatch.operators.linking import first_waybill_per_shipment
+from ledgermatch.operators.rollup import customs_own_waybills, freight_bill_side, freight_own_side
 from ledgermatch.operators.validate import validate_shipments
 from ledgermatch.plans import jobs
 from ledgermatch.plans.pipeline import ReconciliationPlan
@@ -56,3 +58,25 @@ def test_stages_of_a_plan_released_with_another_are_freed_with_it(spark):
     assert rows.is_cached
     main.release()
     assert not rows.is_cached
+
+
+def test_roll_ups_find_their_rows_in_place(spark):
+    plan = ReconciliationPlan(TableSet(spark, data_folder("sf0.001")))
+    try:
+        for rolled in (freight_bill_side(plan.bills_validated), freight_own_side(plan.patched_shipments),
+                       customs_own_waybills(plan.patched_shipments)):
+            rolled.collect()  # the plan takes its last form
+            steps, kept, _ = rolled._jdf.queryExecution().executedPlan().toString().partition("InMemoryRelation")
+            assert kept and "Exchange" not in steps
+    finally:
+        plan.release()
+
+
+def test_shipment_lists_are_split_once_for_all_charges_of_a_waybill(spark):
+    bills = spark.createDataFrame([(2, 1, "A", "x", "S1,S2"), (1, None, "A", "x", "S1,S2"), (1, 7, "B", None, "S2"),
+                                   (1, 7, None, "y", "S2"), (1, 9, "B", "z", "S2,")],
+                                  "source_id long, first_seq_no int, waybill_no string, forwarder string, shipment_nos string")
+    found = first_waybill_per_shipment(bills)
+    assert sorted(map(tuple, found.collect())) == [("", "B", "z"), ("S1", "A", "x"), ("S2", "B", "y")]
+    steps = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in steps[steps.index("Generate"):]
