@@ -43,24 +43,30 @@ from ledgermatch.sources.tables import TableSet
 from ledgermatch.streaming.jobs import ARRIVING_TABLES, BILL_STREAMS, COMPACT_EVERY
 
 BUCKETS = 64
+#: Batches, at least, whose files are joined.
+JOINED = 16
 
 
 class BucketedRows:
     """Rows that arrive in batches, in one folder for each batch and bucket of ``key``.
 
-    Rows without a key have a bucket of their own. ``fold`` joins the files of all batches so far.
+    Rows without a key have a bucket of their own. ``fold`` joins the files of several batches: the last 16 at
+    batch 16, 48, 80, the last 32 at batch 32, 96, and so on, always as many as the largest power of two that
+    divides the batch's number. So a row is written again only as often as the number of batches doubles, and
+    the first batch, which often brings most of the rows, is left as it is.
     """
 
-    def __init__(self, path: str, key: str, buckets: int = BUCKETS):
-        self.path, self.folded_path, self.key, self.buckets = path, path + "_folded", key, buckets
+    def __init__(self, path: str, key: str, buckets: int = BUCKETS, joined: int = JOINED):
+        self.path, self.folded_path, self.key, self.buckets, self.joined = path, path + "_joined", key, buckets, joined
         self.schema: T.StructType | None = None
 
     def _bucket(self) -> Column:
         return F.when(F.col(self.key).isNull(), -1).otherwise(F.pmod(F.xxhash64(self.key), F.lit(self.buckets))).cast("int")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        (rows.withColumn("bucket", self._bucket()).repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+        # near keys share most of their text, so sorted ones take less space
+        (rows.withColumn("bucket", self._bucket()).repartition("bucket").sortWithinPartitions("bucket", self.key)
+             .write.mode("overwrite").option("compression", "zstd").partitionBy("bucket").parquet(folder))
 
     def write_batch(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, in place of an earlier try of it."""
@@ -77,10 +83,14 @@ class BucketedRows:
         """The rows of one batch."""
         return self._read(spark, self.path, [batch_id]).select(*self.schema.names)
 
-    def _arrived(self, spark: SparkSession, upto: int, folded_upto: int) -> DataFrame:
-        folded = complete_batches(spark, self.folded_path, folded_upto)[-1:]
-        later = [i for i in complete_batches(spark, self.path, upto) if not folded or i > folded[0]]
-        parts = [self._read(spark, root, own) for root, own in ((self.folded_path, folded), (self.path, later)) if own]
+    def _arrived(self, spark: SparkSession, upto: int, folded_upto: int, after: int = -1) -> DataFrame:
+        """The rows of the batches later than ``after``, from joined files where there are some."""
+        folded, joined, single = set(complete_batches(spark, self.folded_path, folded_upto)), [], []
+        for i in reversed(complete_batches(spark, self.path, upto)):
+            if i <= after or joined and i > joined[-1] - (joined[-1] & -joined[-1]):
+                continue
+            (joined if i in folded else single).append(i)
+        parts = [self._read(spark, root, own) for root, own in ((self.folded_path, joined), (self.path, single)) if own]
         return reduce(DataFrame.unionByName, parts)
 
     def with_keys(self, spark: SparkSession, keys: DataFrame, upto: int) -> DataFrame:
@@ -94,15 +104,17 @@ class BucketedRows:
         return self._arrived(spark, upto, upto).where(F.col("bucket") == -1).select(*self.schema.names)
 
     def fold(self, spark: SparkSession, batch_id: int) -> None:
-        """Write all rows up to a batch as one, for later reads to start from."""
-        self._write(self._arrived(spark, batch_id, batch_id - 1).select(*self.schema.names),
-                    f"{self.folded_path}/batch_id={batch_id}")
+        """Write the rows of the batches that end with this one as one, if it is their turn."""
+        own = batch_id & -batch_id
+        if own >= self.joined:
+            self._write(self._arrived(spark, batch_id, batch_id - 1, batch_id - own).select(*self.schema.names),
+                        f"{self.folded_path}/batch_id={batch_id}")
 
 
 def shipment_links(bills: DataFrame) -> DataFrame:
-    """Distinct (shipment_no, waybill_no) of bill rows; a waybill may be null."""
+    """(shipment_no, waybill_no) of bill rows, repeated where rows name them again; a waybill may be null."""
     return (bills.select(F.explode(F.split("shipment_nos", ",")).alias("shipment_no"), "waybill_no")
-                 .where(F.col("shipment_no").isNotNull()).distinct())
+                 .where(F.col("shipment_no").isNotNull()))
 
 
 def week_shares(plan: ReconciliationPlan) -> DataFrame:
@@ -158,7 +170,7 @@ class IncrementalReconcile:
                                                    for table, (layouts, normalise) in BILL_STREAMS.items()])
             ledger = normalise_ledger(delta)
         self.bills.write_batch(batch_id, bills)
-        self.named.write_batch(batch_id, shipment_links(self.bills.batch(batch.sparkSession, batch_id)))
+        self.named.write_batch(batch_id, shipment_links(self.bills.batch(batch.sparkSession, batch_id)).distinct())
         self.ledger.write_batch(batch_id, ledger)
 
     def _written(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
@@ -167,9 +179,11 @@ class IncrementalReconcile:
         rows.coalesce(8).write.mode("overwrite").parquet(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-    def _rows_with_a_say(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _rows_with_a_say(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame | None, DataFrame, DataFrame]:
         """(waybills that the batch can change, bill rows and ledger rows that decide on them).
 
+        The first batch changes every waybill, told by None, and all its rows decide.
+
         A waybill changes with its own rows, and with the rows of any shipment that it names or named
         together with the batch. Rows without a waybill are always worked out again, as one set.
         """
@@ -178,6 +192,8 @@ class IncrementalReconcile:
             return self._written(rows.where(F.col(column).isNotNull()).distinct(), name, batch_id)
 
         new_bills = self.bills.batch(spark, batch_id)
+        if not complete_batches(spark, self.bills.path, batch_id - 1):
+            return None, new_bills, self.ledger.batch(spark, batch_id)
         touched = keys("waybill_no", "touched", new_bills)
         moved = keys("shipment_no", "moved", shipment_links(self.bills.with_keys(spark, touched, batch_id)),
                      shipment_links(new_bills), self.ledger.batch(spark, batch_id))
@@ -189,18 +205,26 @@ class IncrementalReconcile:
         return (affected, self.bills.with_keys(spark, deciding, batch_id).unionByName(unnamed),
                 self.ledger.with_keys(spark, needed, batch_id))
 
-    def _merge(self, table: KeyedTable, fresh: DataFrame, affected: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def _merge(self, table: KeyedTable, fresh: DataFrame, affected: DataFrame | None, batch_id: int
+               ) -> tuple[DataFrame, DataFrame]:
         """Merge ``fresh`` in place of the rows of ``affected`` keys; (rows before, rows after) of what changed."""
         spark, key = fresh.sparkSession, table.keys[0]
-        before = (table.read(spark, upto=batch_id - 1) if table.exists(spark, batch_id - 1) else fresh.limit(0))
+        null_rows = fresh.where(F.col(key).isNull())
+        if affected is None or not table.exists(spark, batch_id - 1):
+            keyed = fresh.where(F.col(key).isNotNull())
+            if affected is not None:
+                keyed = keyed.join(affected, key, "left_semi")
+            table.write_batch(batch_id, keyed, null_rows=null_rows)
+            return fresh.limit(0), spark.read.parquet(f"{table.path}/batch_id={batch_id}").drop("_kind")
+        before = table.read(spark, upto=batch_id - 1)
         own = before.join(affected, key, "left_semi")
         upserts, deleted = diff_changes(own, fresh.join(affected, key, "left_semi"), [key])
-        table.write_batch(batch_id, upserts, deleted, null_rows=fresh.where(F.col(key).isNull()))
+        table.write_batch(batch_id, upserts, deleted, null_rows=null_rows)
         written = spark.read.parquet(f"{table.path}/batch_id={batch_id}").drop("_kind")
         return (own.join(written.select(key), key, "left_semi").unionByName(before.where(F.col(key).isNull())), written)
 
-    def _merge_weeks(self, plan: ReconciliationPlan, affected: DataFrame, batch_id: int) -> None:
-        spark = affected.sparkSession
+    def _merge_weeks(self, plan: ReconciliationPlan, affected: DataFrame | None, batch_id: int) -> None:
+        spark = plan.tables.spark
         shares = self._written(week_shares(plan), "shares", batch_id)
         changed = reduce(DataFrame.unionByName, self._merge(self.shares, shares, affected, batch_id))
         weeks = self._written(changed.select(F.explode("shares.customs_week").alias("customs_week")).distinct(), "weeks",
@@ -222,9 +246,9 @@ class IncrementalReconcile:
                 self._merge(self.freight, self._written(plan.freight_wide, "freight", batch_id), affected, batch_id)
             if "customs" in self.comparisons:
                 self._merge_weeks(plan, affected, batch_id)
+            for rows in (self.bills, self.named, self.ledger):
+                rows.fold(spark, batch_id)
             if self.compact_every and batch_id and batch_id % self.compact_every == 0:
-                for rows in (self.bills, self.named, self.ledger):
-                    rows.fold(spark, batch_id)
                 for table in (self.shares, self.freight, self.customs):
                     if table.exists(spark):
                         table.compact(spark, batch_id)

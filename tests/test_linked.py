@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.plans import jobs
+from ledgermatch.sinks.keyed import complete_batches
 from ledgermatch.sources.tables import open_tables
 from ledgermatch.streaming.jobs import ARRIVING_TABLES, arrival_envelope
 from ledgermatch.streaming.linked import BucketedRows, IncrementalReconcile
@@ -44,3 +45,28 @@ def test_only_buckets_of_the_keys_are_read(spark, tmp_path):
     scan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in scan
     assert rows.without_key(spark, 1).count() == 20
+
+
+def test_joined_files_hold_every_batch_once(spark, tmp_path):
+    rows = BucketedRows(str(tmp_path / "rows"), "k", buckets=2, joined=2)
+    keys = spark.createDataFrame([("a",)], "k string")
+    for i in range(7):
+        for _ in range(2):  # each batch is tried again after a stop
+            rows.write_batch(i, spark.createDataFrame([("a", i), (None, i)], "k string, v int"))
+            rows.fold(spark, i)
+        for upto in range(i + 1):
+            assert sorted(r.v for r in rows.with_keys(spark, keys, upto).collect()) == list(range(upto + 1))
+    assert complete_batches(spark, rows.folded_path) == [2, 4, 6]
+    read = {f.split("/batch_id=")[0].rsplit("/", 1)[1] + f.split("/batch_id=")[1][0]
+            for f in rows.with_keys(spark, keys, 6).inputFiles()}
+    assert read == {"rows0", "rows_joined4", "rows_joined6"}  # the first batch is not written again
+
+
+def test_first_batch_looks_up_no_keys(spark, tmp_path):
+    tables = open_tables(spark, data_folder("sf0.001"))
+    schemas = {t: tables.table(t).schema for t in ARRIVING_TABLES}
+    rows = reduce(DataFrame.unionByName, [arrival_envelope(t, tables.table(t), schemas) for t in ARRIVING_TABLES])
+    job = IncrementalReconcile(tables, str(tmp_path / "store"), ("freight",))
+    job.process(rows, 0)
+    assert [p.name for p in (tmp_path / "store" / "steps" / "batch_id=0").iterdir()] == ["freight"]
+    assert_same_rows(job.freight.read(spark), duck(data_folder("sf0.001")), jobs.FREIGHT_RECONCILE_WIDE_SQL)
