@@ -117,6 +117,8 @@ class KeyedTable:
         snapshots = complete_batches(spark, self.snapshots_path, upto if snapshot_upto is None else snapshot_upto)
         snapshot = snapshots[-1] if snapshots else None
         batches = complete_batches(spark, self.path, upto)
+        if snapshot is not None and batches and batches[-1] <= snapshot:  # it holds each key once
+            return spark.read.parquet(os.path.join(self.snapshots_path, f"batch_id={snapshot}"))
         later = [i for i in batches if snapshot is None or i > snapshot] or batches[-1:]
         changes = (spark.read.option("basePath", self.path)
                         .parquet(*[os.path.join(self.path, f"batch_id={i}") for i in later]))

@@ -73,3 +73,13 @@ def test_compaction_keeps_the_same_rows(spark, scratch):
     t.write_batch(3, spark.createDataFrame([], SCHEMA), null_rows=spark.createDataFrame([], SCHEMA))
     assert rows(t, spark) == [("b", 5.0)]
     assert rows(t, spark, upto=1) == before
+
+
+def test_snapshot_without_later_changes_is_read_as_it_is(spark, scratch):
+    t = KeyedTable(str(scratch / f"t-{uuid.uuid4().hex}"), ["k"])
+    t.write_batch(0, spark.createDataFrame([("a", 1.0), ("b", 2.0)], SCHEMA),
+                  null_rows=spark.createDataFrame([(None, 9.0)], SCHEMA))
+    t.write_batch(1, spark.createDataFrame([("b", 3.0)], SCHEMA))
+    t.compact(spark, 1)
+    assert "Exchange" not in t.read(spark)._jdf.queryExecution().executedPlan().toString()
+    assert rows(t, spark) == sorted([("a", 1.0), ("b", 3.0), (None, 9.0)], key=str)
