@@ -240,6 +240,18 @@ def common_grams(counts: DataFrame, most: int = COMMON) -> np.ndarray:
     return gram[np.lexsort((gram, n))].view(np.uint64)
 
 
+def _gather(sets: DataFrame) -> DataFrame:
+    """(around, node): the nodes that share a first n-gram, around the smallest of them.
+
+    Spark takes rows made from lists for few, however long the lists are, and would send all n-grams through
+    the driver to every task. The joins of this module that read such rows are therefore told to merge.
+    """
+    tokens = sets.select("node", F.explode("grams").alias("gram"))
+    shared = (tokens.groupBy("gram").agg(F.min("node").alias("around"), F.max("node").alias("_last"))
+              .where("around <> _last").select("gram", "around"))
+    return tokens.join(shared.hint("merge"), "gram").select("around", "node").distinct()
+
+
 def _clusters(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
     """(cluster, node): sets that may be similar to another of their cluster."""
     order = Order(common)
@@ -257,18 +269,15 @@ def _clusters(docs: DataFrame, common: np.ndarray, words: int, percent: int) ->
 
     sets = (docs.select(F.arrow_udf(firsts, "struct<node:long,size:long,grams:array<long>,bits:binary>")("text")
                         .alias("s")).select("s.*").where("size > 0").checkpoint())
-    tokens = sets.select("node", F.explode("grams").alias("gram"))
-    shared = (tokens.groupBy("gram").agg(F.min("node").alias("around"), F.max("node").alias("_last"))
-              .where("around <> _last").select("gram", "around"))
-    gathered = tokens.join(shared, "gram").select("around", "node").distinct().checkpoint()
+    gathered = _gather(sets).checkpoint()
     blocks = (gathered.groupBy("around").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks")))
     block, other = F.pmod("node", F.col("_blocks")).cast("int"), F.col("_other")
     details = sets.groupBy("node").agg(F.first("size").alias("size"), F.first("bits").alias("bits"))
-    meetings = (gathered.join(blocks, "around")
+    meetings = (gathered.join(blocks.hint("merge"), "around")
                 .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
                 .where((F.col("_blocks") == 1) | (block != other))
                 .select(F.xxhash64("around", F.least(block, other), F.greatest(block, other)).alias("meeting"), "node")
-                .join(details, "node"))
+                .join(details.hint("merge"), "node"))
 
     def narrow(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -314,7 +323,7 @@ def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> D
                       if k != j]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = map_groups(clusters.join(texts, "node").select("cluster", "node", "text"), "cluster", compare,
+    links = map_groups(clusters.join(texts.hint("merge"), "node").select("cluster", "node", "text"), "cluster", compare,
                        "a long, b long")
     labels = connected_components(links)
     placed = (nodes.join(labels, "node", "left")

@@ -131,3 +131,10 @@ def test_only_the_first_range_of_common_ngrams_reaches_the_driver(spark):
     last = status.getJobInfo(max(status.getJobIdsForGroup("common n-grams")))
     assert status.getStageInfo(max(last.stageIds)).numTasks == 1
     assert textjoin.common_grams(counts.where("false")).tolist() == []
+
+
+def test_ngrams_are_joined_without_passing_the_driver(spark):
+    sets = spark.createDataFrame([(1, [7, 8]), (2, [8, 9]), (3, [10])], "node long, grams array<long>")
+    gathered = textjoin._gather(sets)
+    assert sorted(map(tuple, gathered.collect())) == [(1, 1), (1, 2)]
+    assert "Broadcast" not in gathered._jdf.queryExecution().executedPlan().toString()
